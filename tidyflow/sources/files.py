@@ -129,7 +129,7 @@ def plan_ranges(files, parallelism: int, max_split: int = _MAX_SPLIT, open_cost:
     """
     files = [f for f in files if f[2] > 0]
     if not files:
-        return []
+        return [LineRanges([])]
     total = sum(size + open_cost for _, _, size, _ in files)
     split = int(min(max_split, max(open_cost, total // max(1, parallelism))))
     ranges = []
@@ -246,7 +246,7 @@ class LinesReader(DataSourceReader):
         )
 
     def read(self, partition):
-        for name, path, start, end in partition.ranges:
+        for name, path, start, end in (partition.ranges if partition is not None else []):
             yield from read_range(name, path, start, end)
 
 
