@@ -17,6 +17,8 @@ from tidyflow.operators import clean, enrich
 from tidyflow.plans import calendar
 from tidyflow.sinks import json as json_io
 
+SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
 DRIVER_COLUMNS = ["driver_id", "name", "platform", "city", "age", "rating", "total_rides", "vehicle_type", "joined_on"]
 DRIVER_SCHEMA = ", ".join(f"{c} string" for c in DRIVER_COLUMNS)
 
@@ -101,3 +103,9 @@ def incremental_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("value") * F.lit(enrich.TAX_FACTOR)).alias("value_with_tax"),
         F.col("started_at").alias("processed_at"),
     )
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the job ``name`` of this module returns, over the same tables."""
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()

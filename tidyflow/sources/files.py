@@ -296,11 +296,13 @@ def file_listing(spark, directory: str, suffix: str = "", pattern: str = "", ski
 
 
 def file_lines(spark, directory: str, suffix: str = "", pattern: str = "", skip_hidden: bool = False,
-               first_only: bool = False):
-    """DataFrame of every line (or with ``first_only`` the first line) of the files in ``directory``."""
+               first_only: bool = False, max_split_bytes: int | None = None):
+    """DataFrame of every line (or with ``first_only`` the first line) of the files in ``directory``.
+
+    ``max_split_bytes`` caps the byte range one task reads (default 128 MiB).
+    """
     register(spark)
-    return (
-        spark.read.format("tidyflow_lines")
-        .options(path=directory, **_options(spark, suffix, pattern, skip_hidden, first_only))
-        .load()
-    )
+    opts = _options(spark, suffix, pattern, skip_hidden, first_only)
+    if max_split_bytes:
+        opts.update(max_split_bytes=str(max_split_bytes), open_cost_bytes="1")
+    return spark.read.format("tidyflow_lines").options(path=directory, **opts).load()
