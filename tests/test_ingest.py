@@ -43,3 +43,11 @@ def test_with_position_matches_sorted_order(spark):
     df = spark.createDataFrame([(n,) for n in names], "source_file string").repartition(7)
     got = {r.source_file: r.position for r in with_position(df, ["source_file"]).collect()}
     assert got == {n: i for i, n in enumerate(sorted(names))}
+
+
+def test_isolate_unreadable_files(spark, workdir):
+    root = landing(f"{workdir}/in")
+    with open(f"{root}/broken.csv", "wb") as f:
+        f.write(b"id,name,value\n1,\xff\xfe,2\n")  # made-up bytes that are not UTF-8
+    got = {r.source_file: r.readable for r in ingest.isolate_unreadable_files(spark, root).collect()}
+    assert got == {"a.csv": True, "b.csv": True, "broken.csv": False, "c.csv": True}

@@ -224,3 +224,39 @@ def _write_opts():
     from tidyflow.sinks.csv import WRITE_OPTIONS
 
     return WRITE_OPTIONS
+
+
+def isolate_unreadable_files(spark: SparkSession, landing: str, suffix: str = ".csv") -> DataFrame:
+    """``(source_file, readable, error)`` for every landed file, found by bisection.
+
+    All files are first read together in one strict pass (I/O errors and
+    text that is not valid UTF-8 fail it). Only when that read fails is the
+    file list split in halves and each half read again, until every failure
+    is pinned to one file; one bad file never hides the others. With no
+    unreadable file this is a single job. The loop runs on the driver over
+    file names only; the reads themselves are Spark jobs.
+    """
+    names = [name for name, _, _, _ in files.list_directory(landing, suffix)]
+    failed: dict[str, str] = {}
+
+    def probe(group):
+        try:
+            files.file_lines(spark, landing, suffix=suffix, names=group, strict=True) \
+                .write.format("noop").mode("overwrite").save()
+            return None
+        except Exception as e:  # a failed Spark job surfaces as a JVM or Python error
+            return str(e).strip().splitlines()[0][:500] if str(e).strip() else type(e).__name__
+
+    pending = [names] if names else []
+    while pending:
+        group = pending.pop()
+        error = probe(group)
+        if error is None:
+            continue
+        if len(group) == 1:
+            failed[group[0]] = error
+        else:
+            mid = len(group) // 2
+            pending += [group[:mid], group[mid:]]
+    rows = [(n, n not in failed, failed.get(n)) for n in names]
+    return spark.createDataFrame(rows, "source_file string, readable boolean, error string")

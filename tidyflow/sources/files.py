@@ -27,6 +27,7 @@ record batches; parsing the lines into fields is left to Spark SQL
 from __future__ import annotations
 
 import fnmatch
+import json
 import sys
 
 from pyspark import cloudpickle
@@ -169,7 +170,7 @@ def _first_line_start(f, start: int) -> int:
         pos += len(chunk)
 
 
-def _batch(name, split_start, first_index, starts, parts):
+def _batch(name, split_start, first_index, starts, parts, strict=False):
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -178,6 +179,8 @@ def _batch(name, split_start, first_index, starts, parts):
     try:
         text = binary.cast(pa.string())
     except pa.ArrowInvalid:
+        if strict:
+            raise ValueError(f"{name}: not valid UTF-8 text")
         text = pa.array([p.decode("utf-8", "replace") for p in parts], type=pa.string())
     text = pc.replace_substring_regex(text, pattern="\r$", replacement="")
     n = len(parts)
@@ -193,7 +196,7 @@ def _batch(name, split_start, first_index, starts, parts):
     )
 
 
-def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK):
+def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK, strict: bool = False):
     """Yield Arrow batches of the lines that begin inside ``[start, end)``."""
     import numpy as np
 
@@ -208,7 +211,7 @@ def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK):
             data = f.read(chunk)
             if not data:
                 if buf and buf_off < end:
-                    yield _batch(name, start, index, [buf_off], [buf])
+                    yield _batch(name, start, index, [buf_off], [buf], strict)
                 return
             buf += data
             last = buf.rfind(b"\n")
@@ -220,7 +223,7 @@ def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK):
             parts = complete.split(b"\n")
             keep = int(np.searchsorted(starts, end, side="left"))
             if keep:
-                yield _batch(name, start, index, starts[:keep], parts[:keep])
+                yield _batch(name, start, index, starts[:keep], parts[:keep], strict)
                 index += keep
             if keep < len(parts):
                 return
@@ -235,6 +238,9 @@ class LinesReader(DataSourceReader):
     def partitions(self):
         o = self.options
         files = list_directory(o["path"], o.get("suffix", ""), o.get("pattern", ""), _bool(o, "skip_hidden"))
+        if o.get("names"):
+            wanted = set(json.loads(o["names"]))
+            files = [f for f in files if f[0] in wanted]
         if _bool(o, "first_only"):
             # Only lines that begin at byte 0: the first line of each file.
             files = [(name, full, min(size, 1), mtime) for name, full, size, mtime in files]
@@ -246,8 +252,9 @@ class LinesReader(DataSourceReader):
         )
 
     def read(self, partition):
+        strict = _bool(self.options, "strict")
         for name, path, start, end in (partition.ranges if partition is not None else []):
-            yield from read_range(name, path, start, end)
+            yield from read_range(name, path, start, end, strict=strict)
 
 
 class FileLinesSource(DataSource):
@@ -296,13 +303,19 @@ def file_listing(spark, directory: str, suffix: str = "", pattern: str = "", ski
 
 
 def file_lines(spark, directory: str, suffix: str = "", pattern: str = "", skip_hidden: bool = False,
-               first_only: bool = False, max_split_bytes: int | None = None):
+               first_only: bool = False, max_split_bytes: int | None = None, names=None,
+               strict: bool = False):
     """DataFrame of every line (or with ``first_only`` the first line) of the files in ``directory``.
 
-    ``max_split_bytes`` caps the byte range one task reads (default 128 MiB).
+    ``max_split_bytes`` caps the byte range one task reads (default 128 MiB);
+    ``names`` restricts the read to those file names; ``strict`` fails the
+    read on text that is not valid UTF-8 instead of replacing it.
     """
     register(spark)
     opts = _options(spark, suffix, pattern, skip_hidden, first_only)
+    opts["strict"] = str(bool(strict)).lower()
+    if names is not None:
+        opts["names"] = json.dumps(list(names))
     if max_split_bytes:
         opts.update(max_split_bytes=str(max_split_bytes), open_cost_bytes="1")
     return spark.read.format("tidyflow_lines").options(path=directory, **opts).load()
