@@ -34,9 +34,9 @@ def encode_documents(documents: DataFrame, tokenizer_json: str, lexicon_words: i
     spark = documents.sparkSession
     encoder = WordEncoder(tokenizer_json)
     words = [w if encoder.drops_spaces else " " + w for w in frequent_words(documents, lexicon_words)]
-    merged = [x.ids for x in encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    ids, sizes = encoder.merge(words)
     path = shared_folder(spark, "lexicon")
-    write_file(spark, path, compile_lexicon([w.encode() for w in words], merged).tobytes())
+    write_file(spark, path, compile_lexicon([w.encode() for w in words], np.split(ids, np.cumsum(sizes)[:-1])).tobytes())
     spark.sparkContext.addFile(path)
     name, shared = path.rsplit("/", 1)[1], spark.sparkContext.broadcast(tokenizer_json)
 
@@ -59,8 +59,12 @@ def decode_ids(token_ids: Column | str, tokenizer_json: str) -> Column:
     return F.arrow_udf(decode, "string")(token_ids)
 
 
-def frequent_words(documents: DataFrame, n: int) -> list[str]:
-    """The ``n`` most frequent words of all documents, as spaces part them; ties go to the smaller word."""
+def frequent_words(documents: DataFrame, most: int) -> list[str]:
+    """The most frequent words of all documents, as spaces part them: at most ``most``.
+
+    Words of about the same frequency are all in or all out, so no task and
+    not the driver either has to sort or hold more words than that.
+    """
 
     def count(batches):
         for batch in batches:
@@ -68,11 +72,18 @@ def frequent_words(documents: DataFrame, n: int) -> list[str]:
             yield pa.RecordBatch.from_arrays(counts.flatten(), ["word", "n"])
 
     counts = documents.select(F.col("text").cast("string")).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    short = counts.where(F.octet_length("word").between(1, _LONGEST))
-    return [row.word for row in short.orderBy(F.desc("n"), "word").limit(n).collect()]
-
-
-def compile_lexicon(words: list[bytes], ids: list[list[int]]) -> np.ndarray:
+    short = counts.where((F.col("n") > 1) & F.octet_length("word").between(1, _LONGEST))
+    levels = short.select("word", F.floor(16 * F.log2("n")).alias("level")).checkpoint()
+    lowest, total = None, 0
+    for level, n in sorted(levels.groupBy("level").count().collect(), reverse=True):  # a thousand levels at most
+        total += n
+        if total > most:
+            break
+        lowest = level
+    return [row.word for row in levels.where(F.col("level") >= F.lit(lowest)).select("word").collect()]
+
+
+def compile_lexicon(words: list[bytes], ids: list[np.ndarray]) -> np.ndarray:
     """The transducer of distinct words and their ids as one row of uint32: five sizes, then five tables.
 
     The tables are the arcs (256 * state + byte, ascending), the states they
@@ -97,7 +108,7 @@ def compile_lexicon(words: list[bytes], ids: list[list[int]]) -> np.ndarray:
     root = state(0, len(words), 0)
     arcs = [(256 * number + byte, to, before) for (_, *own), number in states.items() for byte, to, before in own]
     tables = [*np.array(sorted(arcs), np.uint32).reshape(-1, 3).T, np.array([s[0] for s in states], np.uint32),
-              np.cumsum([0, *map(len, ids)]).astype(np.uint32), np.array([i for x in ids for i in x], np.uint32)]
+              np.cumsum([0, *map(len, ids)]).astype(np.uint32), np.concatenate([np.empty(0, np.int32), *ids]).astype(np.uint32)]
     return np.concatenate([np.array([root, len(arcs), len(states), len(words) + 1, len(tables[-1])], np.uint32), *tables])
 
 

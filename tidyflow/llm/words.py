@@ -8,6 +8,7 @@ copies its ids from then on.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from collections.abc import Callable
@@ -20,7 +21,8 @@ from tokenizers import Tokenizer
 #: A space beside other white space, where a cut before it would change the ids.
 _SPACE = r"[\pZ\s\x{1c}-\x{1f}\x{85}]"
 _UNCUT = f"  |{_SPACE} ({_SPACE}|$)"
-_MOST_WORDS = 1 << 20
+#: Words that a task remembers, bytes of text that it encodes at once, and words that it merges at once.
+_MOST_WORDS, _SLICE_BYTES, _AT_ONCE = 1 << 19, 4 << 20, 500
 
 #: Ids of many words in one row, and how many each word has; -1 for a word that isn't known.
 Ids = tuple[np.ndarray, np.ndarray]
@@ -45,17 +47,23 @@ class WordEncoder:
         first = cutter.get("pretokenizers", [cutter])[0]
         self.drops_spaces = first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
         self.byte_level = first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"] and not config["normalizer"]
-        self._forget()
-
-    def _forget(self) -> None:
         self.numbers = _Numbers()
         self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one row, and where each text begins in it (and the end). A null text has none."""
-        if len(self.numbers) > _MOST_WORDS:
-            self._forget()
         texts = texts.fill_null("")
+        slices = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        parts = [self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+        sizes = [np.diff(ends) for _, ends in parts]
+        return np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        while len(self.numbers) > _MOST_WORDS:  # the words seen first stay: they are the frequent ones
+            self.numbers.popitem()
+        self.starts, self.sizes = self.starts[:_MOST_WORDS], self.sizes[:_MOST_WORDS]
+        self.ids = self.ids[: int((self.starts + self.sizes).max(initial=0))]
         whole = pc.match_substring_regex(texts, _UNCUT) if self.byte_level else pa.array(np.full(len(texts), not self.drops_spaces))
         words = split_words(pc.if_else(whole, "", texts))
         coded = words.flatten().dictionary_encode()
@@ -70,6 +78,15 @@ class WordEncoder:
         at = np.repeat(self.starts[flat] - offsets[:-1], sizes) + np.arange(offsets[-1])
         return self.ids[at], offsets[ends]
 
+    def merge(self, words: list[str]) -> Ids:
+        """Ids of words by the library's own merges, without any memory of words."""
+        ids, sizes = [np.empty(0, np.int32)], []
+        for i in range(0, len(words), _AT_ONCE):
+            lists = [x.ids for x in self.tokenizer.encode_batch_fast(words[i : i + _AT_ONCE], add_special_tokens=False)]
+            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.int32))
+            sizes += map(len, lists)
+        return np.concatenate(ids), np.array(sizes, np.int64)
+
     def _number(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
@@ -80,14 +97,14 @@ class WordEncoder:
             new = [word[1:] if word[:1] == " " else " " + word for word in new]
         ids, sizes = self.find(new) if self.find else (np.empty(0, np.int32), np.full(len(new), -1))
         unknown = np.flatnonzero(sizes < 0)
-        merged = [x.ids for x in self.tokenizer.encode_batch_fast([new[i] for i in unknown], add_special_tokens=False)]
+        merged, lengths = self.merge([new[i] for i in unknown])
         sizes = np.maximum(sizes, 0)
         starts = np.cumsum(sizes) - sizes
-        sizes[unknown] = [len(x) for x in merged]
+        sizes[unknown] = lengths
         starts[unknown] = len(ids) + np.cumsum(sizes[unknown]) - sizes[unknown]
         self.starts = np.concatenate((self.starts, len(self.ids) + starts))
         self.sizes = np.concatenate((self.sizes, sizes))
-        self.ids = np.concatenate((self.ids, ids, np.array([i for x in merged for i in x], np.int32)))
+        self.ids = np.concatenate((self.ids, ids, merged))
 
 
 @functools.lru_cache(maxsize=1)
