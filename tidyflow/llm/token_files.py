@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tidyflow.llm.words import task_encoder
 
-_BLOCK_IDS = 1 << 18
+#: Token ids in a block, and documents encoded at once.
+_BLOCK_IDS, _BATCH_ROWS = 1 << 18, 1 << 10
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -109,7 +110,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int)
     encoder = task_encoder(tokenizer_json)
     bits = max(1, (max(encoder.tokenizer.get_vocab_size() - 1, end_id)).bit_length())
     index, at, n_ids = [], 0, 0
-    for batch in batches:
+    for batch in (batch.slice(i, _BATCH_ROWS) for batch in batches for i in range(0, len(batch), _BATCH_ROWS)):
         ids, ends = encoder.encode(batch.column("text"))
         ids = np.insert(ids, ends[1:], end_id)
         ends = ends + np.arange(len(ends))

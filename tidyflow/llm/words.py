@@ -8,21 +8,27 @@ copies its ids from then on.
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 #: A space beside other white space, where a cut before it would change the ids.
 _SPACE = r"[\pZ\s\x{1c}-\x{1f}\x{85}]"
 _UNCUT = f"  |{_SPACE} ({_SPACE}|$)"
-#: Words that a task remembers, bytes of text that it encodes at once, and words that it merges at once.
-_MOST_WORDS, _SLICE_BYTES, _AT_ONCE = 1 << 19, 4 << 20, 500
+#: Words that a task remembers, and bytes of text that it encodes at once.
+_MOST_WORDS, _SLICE_BYTES = 1 << 22, 4 << 20
+#: Letters that every Unicode version knows, then signs.
+_PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: Byte-level models spell each byte as a printable character: those that have none, from U+0100 on.
+_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 #: Ids of many words in one row, and how many each word has; -1 for a word that isn't known.
 Ids = tuple[np.ndarray, np.ndarray]
@@ -34,6 +40,7 @@ class WordEncoder:
     ``find`` may know the ids of some words; the library merges the others.
     Tokenizers that drop spaces are asked for word after word, byte-level ones
     for each word with the space before it, and any other kind for whole texts.
+    Words are remembered by a 64-bit hash.
     """
 
     def __init__(self, tokenizer_json: str, find: Callable[[list[str]], Ids] | None = None) -> None:
@@ -47,7 +54,10 @@ class WordEncoder:
         first = cutter.get("pretokenizers", [cutter])[0]
         self.drops_spaces = first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
         self.byte_level = first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"] and not config["normalizer"]
-        self.numbers = _Numbers()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.empty(0, np.uint64)  # sorted hashes of the words seen so far
         self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,52 +70,66 @@ class WordEncoder:
         return np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        while len(self.numbers) > _MOST_WORDS:  # the words seen first stay: they are the frequent ones
-            self.numbers.popitem()
-        self.starts, self.sizes = self.starts[:_MOST_WORDS], self.sizes[:_MOST_WORDS]
-        self.ids = self.ids[: int((self.starts + self.sizes).max(initial=0))]
+        if len(self.known) > _MOST_WORDS:
+            self._forget()
         whole = pc.match_substring_regex(texts, _UNCUT) if self.byte_level else pa.array(np.full(len(texts), not self.drops_spaces))
         words = split_words(pc.if_else(whole, "", texts))
         coded = words.flatten().dictionary_encode()
-        distinct = self._number(coded.dictionary.to_pylist())
-        flat, ends = distinct[coded.indices.to_numpy()], words.offsets.to_numpy() - words.offsets[0].as_py()
+        listed, flat = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
         if not self.drops_spaces:  # a text's first word has no space before it
             first = pc.if_else(whole, texts, words.flatten().take(pa.array(ends[:-1])))
-            flat[ends[:-1]] = self._number([" " + word for word in first.to_pylist()])
-        self._learn()
-        sizes = self.sizes[flat]
+            flat[ends[:-1]] = len(listed) + np.arange(len(texts))
+            listed = [" " + word for word in listed] + first.to_pylist()
+        at = self._look_up(listed)[flat]
+        sizes, starts = self.sizes[at], self.starts[at]
         offsets = np.concatenate(([0], np.cumsum(sizes)))
-        at = np.repeat(self.starts[flat] - offsets[:-1], sizes) + np.arange(offsets[-1])
+        at = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
         return self.ids[at], offsets[ends]
 
-    def merge(self, words: list[str]) -> Ids:
-        """Ids of words by the library's own merges, without any memory of words."""
-        ids, sizes = [np.empty(0, np.int32)], []
-        for i in range(0, len(words), _AT_ONCE):
-            lists = [x.ids for x in self.tokenizer.encode_batch_fast(words[i : i + _AT_ONCE], add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.int32))
-            sizes += map(len, lists)
-        return np.concatenate(ids), np.array(sizes, np.int64)
-
-    def _number(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-
-    def _learn(self) -> None:
-        """Add the ids of new words. A leading space marks a word that has none before it in the text."""
-        new, self.numbers.new = self.numbers.new, []
-        if not self.drops_spaces:
-            new = [word[1:] if word[:1] == " " else " " + word for word in new]
-        ids, sizes = self.find(new) if self.find else (np.empty(0, np.int32), np.full(len(new), -1))
+    def _look_up(self, words: list[str]) -> np.ndarray:
+        """Places of words in the memory, after adding those that it lacks."""
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        new, first = np.unique(hashes, return_index=True)
+        missing = np.append(self.known, np.uint64(0))[np.searchsorted(self.known, new)] != new
+        if missing.any():
+            self._learn(new[missing], [words[i] for i in first[missing]])
+        return np.searchsorted(self.known, hashes)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, sizes = self.find(words) if self.find else (np.empty(0, np.int32), np.full(len(words), -1))
         unknown = np.flatnonzero(sizes < 0)
-        merged, lengths = self.merge([new[i] for i in unknown])
+        merged, lengths = self.merge([words[i] for i in unknown])
         sizes = np.maximum(sizes, 0)
-        starts = np.cumsum(sizes) - sizes
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
         sizes[unknown] = lengths
-        starts[unknown] = len(ids) + np.cumsum(sizes[unknown]) - sizes[unknown]
-        self.starts = np.concatenate((self.starts, len(self.ids) + starts))
-        self.sizes = np.concatenate((self.sizes, sizes))
+        starts[unknown] = len(self.ids) + len(ids) + np.cumsum(lengths) - lengths
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.starts, self.sizes = np.insert(self.known, at, hashes), np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
         self.ids = np.concatenate((self.ids, ids, merged))
 
+    def merge(self, words: list[str]) -> Ids:
+        """Ids of words by the library's own merges, without any memory of words.
+
+        Plain words go straight to its BPE model, which saves half of the time;
+        closing signs are merged apart from them in any case.
+        """
+        ids, sizes = array("i"), np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            if plain := _PLAIN.fullmatch(word):
+                core = plain[1].lower() if self.drops_spaces else plain[1]
+                own = [token.id for token in self.tokenizer.model.tokenize(core.encode().decode("latin-1").translate(_BYTES))]
+                own += self._library(plain[2]) if plain[2] else []
+            else:
+                own = self._library(word)
+            ids.extend(own)
+            sizes[i] = len(own)
+        return np.array(ids, np.int32), sizes
+
+    @functools.lru_cache(maxsize=1 << 10)
+    def _library(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
 
 @functools.lru_cache(maxsize=1)
 def task_encoder(tokenizer_json: str) -> WordEncoder:
@@ -115,16 +139,3 @@ def task_encoder(tokenizer_json: str) -> WordEncoder:
 
 def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(texts, " ")
-
-
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, key: str) -> int:
-        self.new.append(key)
-        self[key] = number = len(self)
-        return number
