@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 _SPACE = r"[\pZ\s\x{1c}-\x{1f}\x{85}]"
 _UNCUT = f"  |{_SPACE} ({_SPACE}|$)"
 #: Words that a task remembers, and bytes of text that it encodes at once.
-_MOST_WORDS, _SLICE_BYTES = 1 << 22, 4 << 20
+_MOST_WORDS, _SLICE_BYTES = 1 << 21, 2 << 20
 #: Letters that every Unicode version knows, then signs.
 _PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: Byte-level models spell each byte as a printable character: those that have none, from U+0100 on.
@@ -66,6 +66,7 @@ class WordEncoder:
         slices = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // _SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
         parts = [self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+        pa.default_memory_pool().release_unused()  # several tasks share a machine
         sizes = [np.diff(ends) for _, ends in parts]
         return np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
 
