@@ -28,7 +28,8 @@ def test_enrich_run_archives_good_files_and_rerun_adds_nothing(spark, workdir):
     root, out, arch = landing(f"{workdir}/in"), f"{workdir}/out", f"{workdir}/arch"
     run = ingest.enrich_landed_files(spark, root, out, arch, max_bad_rows=0, ledger_path=f"{workdir}/ledger")
     assert run.summary.collect()[0] == (3, 2, 1, 2)
-    assert sorted(os.listdir(arch)) == ["a.csv", "c.csv"]
+    [first_run] = os.listdir(arch)
+    assert sorted(os.listdir(f"{arch}/{first_run}")) == ["a.csv", "c.csv"]
     assert sorted(os.listdir(root)) == ["b.csv", "notes.txt"]
     rows = sorted((r.source_file, r.id, r.value_with_tax) for r in run.output.collect())
     assert rows == [("a.csv", "1", 1.0 * 1.1), ("a.csv", "2", 2.0 * 1.1), ("c.csv", "4", 4.0 * 1.1)]

@@ -41,7 +41,7 @@ def test_json_records_and_parse(spark):
 
 def test_json_array_sink_shards_and_empty(spark, workdir):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    docs = json_io.json_array_sink(df, f"{workdir}/arr", shards=3).collect()
+    docs = json_io.json_array_sink(df, f"{workdir}/arr", rows_per_document=2).collect()
     parsed = [o for d in docs for o in json.loads(d.doc)]
     assert len(parsed) == len(ROWS) and all(isinstance(json.loads(d.doc), list) for d in docs)
     assert sorted(json_io.read_json_documents(spark, f"{workdir}/arr", SCHEMA).collect(), key=str) == \

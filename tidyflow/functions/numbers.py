@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits, and an optional fraction that is dropped.
-LENIENT_INT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+LENIENT_INT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 # A decimal or scientific number with optional edge spaces, or NaN/Infinity.
-DECIMAL_OR_SCIENTIFIC = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
-SPECIAL_DOUBLE = r"^ *[+-]?(NaN|Infinity) *$"
+DECIMAL_OR_SCIENTIFIC = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
+SPECIAL_DOUBLE = r"^ *[+-]?(NaN|Infinity) *\z"
 
 
 def lenient_int(c: Column) -> Column:

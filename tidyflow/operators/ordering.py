@@ -21,7 +21,8 @@ def with_position(df: DataFrame, order_cols: list[str], out: str = "position") -
     Ties are broken by the remaining columns' order within a range, so give
     ``order_cols`` that identify a row when positions must be unique.
     """
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # Sizes and positions must come from the same ranges, so the ranges are stored once.
+    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).checkpoint()
     tagged = ordered.select("*", F.monotonically_increasing_id().alias("_mid")).select(
         "*",
         F.shiftright("_mid", _LOCAL_BITS).alias("_range"),

@@ -7,7 +7,7 @@ cost grows with the data but their shuffle is one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyflow.operators.clean import quoted
@@ -56,21 +56,26 @@ def dedup_audit(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_dedup_audit(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Like :func:`dedup_audit` but with a HyperLogLog++ estimate of distinct rows.
+def _estimate(value: Column) -> Column:
+    """Estimated number of distinct non-NULL texts or whole numbers, within about 1%."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, 14)).cast("bigint")
+
+
+def approx_dedup_audit(df: DataFrame) -> DataFrame:
+    """Like :func:`dedup_audit` but with an estimate of distinct rows from a HyperLogLog sketch.
 
     Needs no shuffle of rows at all: each task keeps a fixed-size sketch.
     """
     return df.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_before"),
-        F.approx_count_distinct(F.xxhash64(_whole_row(df)), rsd).cast("bigint").alias("rows_after_est"),
+        _estimate(F.xxhash64(_whole_row(df))).alias("rows_after_est"),
     )
 
 
-def approx_distinct_per_column(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of distinct non-NULL values per column."""
+def approx_distinct_per_column(df: DataFrame) -> DataFrame:
+    """One row: a HyperLogLog estimate of distinct non-NULL values per column."""
     return df.agg(
-        *[F.approx_count_distinct(quoted(c), rsd).cast("bigint").alias(c) for c in df.columns]
+        *[F.coalesce(_estimate(quoted(c).cast("string")), F.lit(0)).alias(c) for c in df.columns]
     )
 
 
@@ -82,3 +87,17 @@ def head_records(df: DataFrame, n: int = 3, order_by=None) -> DataFrame:
     """
     keys = order_by if order_by is not None else df.columns
     return df.orderBy(*[quoted(k).asc_nulls_first() for k in keys]).limit(n)
+
+
+def conflicts(df: DataFrame, key: str) -> DataFrame:
+    """Keys with several different rows: ``(key, n_records, differing)``.
+
+    ``differing`` names the columns with more than one value, NULL being a
+    value of its own. Rows without a key are ignored.
+    """
+    others = [c for c in df.columns if c != key]
+    n_known = {c: F.count(quoted(c)) for c in others}
+    differs = {c: (F.min(quoted(c)) != F.max(quoted(c))) | ((n_known[c] > 0) & (n_known[c] < F.count("*"))) for c in others}
+    differing = F.array_compact(F.array(*[F.when(test, F.lit(c)) for c, test in differs.items()]))
+    rows = df.where(quoted(key).isNotNull()).distinct().groupBy(key)
+    return rows.agg(F.count("*").alias("n_records"), differing.alias("differing")).where("n_records > 1")

@@ -18,18 +18,17 @@ class ConvertResult:
     written: DataFrame
 
 
-def csv_to_json(spark: SparkSession, src: str, dst: str, shards: int | None = None,
+def csv_to_json(spark: SparkSession, src: str, dst: str, arrays: bool = False,
                 head_n: int = 3, head_order=None) -> ConvertResult:
     """Read ``src`` with inferred types and write it as JSON under ``dst``.
 
-    With ``shards`` the rows go into that many JSON array documents (each
-    built by one task); without it they are written as JSON Lines by every
-    task in parallel, the layout that scales. ``written`` is the output
+    With ``arrays`` the rows go into JSON array documents of bounded size;
+    without it they are written as JSON Lines. ``written`` is the output
     parsed back with the inferred schema.
     """
     df = csv_scan_inferred(spark, src)
-    if shards:
-        json_sink.json_array_sink(df, dst, shards)
+    if arrays:
+        json_sink.json_array_sink(df, dst)
         written = json_sink.read_json_documents(spark, dst, df.schema)
     else:
         json_sink.json_lines_sink(df, dst)

@@ -177,7 +177,8 @@ def enrich_landed_files(spark: SparkSession, landing: str, out: str, archive: st
         csv_sink_per_file(enrich_rows(good, instant), out)
     archived = None
     if archive is not None:
-        archived = archiver.archive_files(run_ledger.filter("ok"), landing, archive)
+        folder = f"{archive.rstrip('/')}/{instant:%Y%m%dT%H%M%S.%f}"
+        archived = archiver.archive_files(run_ledger.filter("ok"), landing, folder)
     output = enriched_output(spark, out)
     return EnrichRun(instant, manifest, run_ledger, archived, run_summary(manifest, run_ledger, archived), output)
 
@@ -201,21 +202,19 @@ def enrich_one_file(spark: SparkSession, src: str, out: str, batch_num: int = 0,
                     at: dt.datetime | None = None) -> DataFrame:
     """Enrich one CSV file as batch ``batch_num``; return the written output read back.
 
-    The file is read with Spark's splittable CSV reader, so its size only
-    changes the number of tasks. A one-row ledger (rows, bad rows, ok) is
-    written next to the output under ``_ledger``.
+    The file is read in byte ranges, so its size only changes the number of
+    tasks. A one-row ledger is written next to the output under ``_ledger``: the
+    file is ``ok`` if none of its rows is malformed.
     """
-    from tidyflow.sources.csv import csv_scan_typed
-
-    rows = csv_scan_typed(spark, src, items.ITEM_SCHEMA)
-    enriched = stamp_processed_at(add_taxed_value(rows), at)
+    folder, name = src.rsplit("/", 1)
+    rows = items.parse_item_lines(files.file_lines(spark, folder, names=[name]))
+    enriched = stamp_processed_at(add_taxed_value(rows.select(*items.ITEM_COLUMNS)), at)
     target = out.rstrip("/") + f"/batch_{batch_num}"
     enriched.write.mode("overwrite").options(**_write_opts()).csv(target)
     back = read_csv_back(spark, target, "id string, name string, value double, value_with_tax double, processed_at timestamp",
                          multi_line=False)
-    ledger = back.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
-        F.lit(src).alias("source"), F.lit(batch_num).alias("batch_num"), "n_rows", F.lit(True).alias("ok")
-    )
+    ledger = rows.agg(F.count("*").alias("n_rows"), F.count_if("bad").alias("n_bad")).select(
+        F.lit(src).alias("source"), F.lit(batch_num).alias("batch_num"), "n_rows", "n_bad", (F.col("n_bad") == 0).alias("ok"))
     ledger.write.mode("overwrite").parquet(out.rstrip("/") + f"/_ledger/batch_{batch_num}")
     return back
 
@@ -245,7 +244,7 @@ def isolate_unreadable_files(spark: SparkSession, landing: str, suffix: str = ".
                 .write.format("noop").mode("overwrite").save()
             return None
         except Exception as e:  # a failed Spark job surfaces as a JVM or Python error
-            return str(e).strip().splitlines()[0][:500] if str(e).strip() else type(e).__name__
+            return str(e).strip() or type(e).__name__
 
     pending = [names] if names else []
     while pending:

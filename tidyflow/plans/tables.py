@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.operators import clean, enrich
-from tidyflow.plans import calendar
+from tidyflow.operators import clean, enrich, profile
+from tidyflow.plans import calendar, sales
 from tidyflow.sinks import json as json_io
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
@@ -73,6 +73,26 @@ def drivers_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_io.json_parse_records(drivers_as_json(spark, data_dir), "json", DRIVER_SCHEMA)
 
 
+def repaired_cafe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed cafe sales without placeholders or repeated rows, a single missing amount filled in."""
+    return sales.repair_sales(load(spark, data_dir, "cafe_sales"))
+
+
+def cafe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and item, with a subtotal per month and a grand total."""
+    return sales.revenue_report(repaired_cafe_sales(spark, data_dir))
+
+
+def conflicting_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers with several differing records after cleaning, and the columns that differ."""
+    return profile.conflicts(clean.clean_records(drivers(spark, data_dir)), "driver_id")
+
+
+def item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of time in which an item kept its price."""
+    return calendar.price_history(load(spark, data_dir, "landing_files"), load(spark, data_dir, "file_lines"))
+
+
 def relanded_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing paths that received more than one file."""
     return calendar.relanded_file_names(load(spark, data_dir, "landing_files"))

@@ -14,6 +14,9 @@ def json_records(df: DataFrame, keep=()) -> DataFrame:
     Columns named in ``keep`` are carried along unchanged before ``json``.
     """
     body = F.to_json(F.struct(*[quoted(c) for c in df.columns]))
+    # Form feeds and backspaces get the general escape; an even run of backslashes before one belongs to the text.
+    for short, general in (("f", "000C"), ("b", "0008")):
+        body = F.regexp_replace(body, rf"(?<!\\)((?:\\\\)*)\\{short}", rf"$1\\u{general}")
     return df.select(*[quoted(c) for c in keep], body.alias("json"))
 
 
@@ -30,30 +33,26 @@ def json_lines_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
-def json_array_sink(df: DataFrame, path: str, shards: int = 1) -> DataFrame:
-    """Write ``df`` as ``shards`` JSON array documents under ``path``.
+def json_array_sink(df: DataFrame, path: str, rows_per_document: int = 1 << 14) -> DataFrame:
+    """Write ``df`` as JSON array documents under ``path``; return them as ``(shard, doc)``.
 
-    Each shard is built by one task from the rows hashed to it and written as
-    one array; rows never pass through the driver. A shard must fit in one
-    task's memory, so raise ``shards`` with the data (the layout of one
-    indented array per file needs this grouping; JSON Lines does not). An
-    empty input still writes one document, ``[]``. Returns the written
-    documents as ``(shard, doc)``.
+    Each document holds up to ``rows_per_document`` rows (rounded up to a
+    power of two) that one task read one after another, so its size is bounded
+    however many rows there are or repeat. An empty input still writes one
+    document, ``[]``.
     """
     spark = df.sparkSession
     if df.isEmpty():
-        docs = spark.createDataFrame([(0, "[]")], "shard int, doc string")
+        docs = spark.createDataFrame([(0, "[]")], "shard bigint, doc string")
     else:
-        cols = [quoted(c) for c in df.columns]
-        obj = F.to_json(F.struct(*cols))
-        shard = F.pmod(F.xxhash64(*cols), F.lit(shards)) if shards > 1 else F.lit(0)
+        shard = F.shiftright(F.monotonically_increasing_id(), (rows_per_document - 1).bit_length())
         docs = (
-            df.select(shard.cast("int").alias("shard"), obj.alias("obj"))
+            df.select(shard.alias("shard"), F.to_json(F.struct(*[quoted(c) for c in df.columns])).alias("obj"))
             .groupBy("shard")
             .agg(F.concat(F.lit("[\n  "), F.array_join(F.collect_list("obj"), ",\n  "), F.lit("\n]")).alias("doc"))
         )
-    docs.repartition("shard").write.mode("overwrite").partitionBy("shard").text(path)
-    return spark.read.text(path, wholetext=True).select(F.col("shard").cast("int"), F.col("value").alias("doc"))
+    docs.write.mode("overwrite").partitionBy("shard").text(path)
+    return spark.read.text(path, wholetext=True).select(F.col("shard").cast("bigint"), F.col("value").alias("doc"))
 
 
 def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:

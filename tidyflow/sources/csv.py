@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType, DateType, DecimalType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType,
+)
 
-from tidyflow.functions.numbers import lenient_int, strict_double
+from tidyflow.functions.numbers import is_number, lenient_int, strict_double
+from tidyflow.operators.clean import quoted
+from tidyflow.sources import files
 
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
@@ -66,28 +70,33 @@ def text_schema(schema) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in _as_struct(schema).fields])
 
 
-def csv_scan_typed(spark: SparkSession, path, schema) -> DataFrame:
-    """Read CSV with a header against a declared schema, binding fields by position.
+def csv_scan_typed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read one CSV file with a header against a declared schema, binding fields by position.
 
-    The first line of each file is skipped whatever it holds. Short rows are
-    padded with NULL, long rows cut, and values that do not spell their type
-    become NULL; no row is dropped. Fields are read as text and converted by
-    :func:`typed_columns`, so the accepted number syntax is exact. Plain
-    (single-line) CSV is splittable: a large file is read by many tasks.
+    The first line is skipped whatever it holds, and so are empty lines; every
+    other line is a row. Short rows are padded with NULL, long rows cut, and
+    values that do not spell their type become NULL (see
+    :func:`typed_columns`). A large file is read by many tasks.
     """
-    raw = spark.read.options(**CSV_QUOTING, header="true").schema(text_schema(schema)).csv(path)
-    return typed_columns(raw, schema)
+    folder, name = path.rsplit("/", 1)
+    lines = files.file_lines(spark, folder, names=[name]).filter((F.col("line_offset") > 0) & (F.col("line") != ""))
+    fields = ", ".join(f"`{f.name}` string" for f in _as_struct(schema).fields)
+    return typed_columns(lines.select(F.from_csv("line", fields, CSV_QUOTING).alias("row")).select("row.*"), schema)
 
 
 def csv_scan_inferred(spark: SparkSession, path, multi_line: bool = False) -> DataFrame:
     """Read CSV with a header and infer column types from every value.
 
-    Spark's inference makes one extra pass over the data and picks, per
-    column over its non-empty cells: int, bigint, double, boolean, date,
-    timestamp, else string.
+    A column is int, bigint, double, boolean or date if all of its non-empty
+    cells spell one, else string. Spark infers the types in one pass; columns
+    that it takes for doubles are checked in another, as it also accepts
+    spellings such as ``1d``.
     """
-    return (
-        spark.read.options(**CSV_QUOTING, header="true", inferSchema="true",
-                           multiLine=str(multi_line).lower())
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_QUOTING, header="true", multiLine=str(multi_line).lower())
+    inferred = reader.option("inferSchema", "true").csv(path).schema
+    text = reader.schema(text_schema(inferred)).csv(path)
+    wide = [f.name for f in inferred if isinstance(f.dataType, (DoubleType, DecimalType))]
+    plain = text.agg(*[F.coalesce(F.bool_and(is_number(quoted(c))), F.lit(True)).alias(c) for c in wide]).first().asDict() if wide else {}
+    kept = (IntegerType, LongType, BooleanType, DateType)
+    types = {f.name: f.dataType if isinstance(f.dataType, kept) else DoubleType() if plain.get(f.name) else StringType() for f in inferred}
+    return reader.schema(StructType([StructField(c, t, True) for c, t in types.items()])).csv(path)
