@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidyflow.llm.words import task_encoder
 
 #: Token ids in a block, and documents encoded at once.
-_BLOCK_IDS, _BATCH_ROWS = 1 << 18, 1 << 10
+_BLOCK_IDS, _BATCH_ROWS = 1 << 18, 1 << 11
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -130,6 +130,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int)
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+            if not len(content.as_buffer()):
+                continue  # Spark writes a file without bytes for a task without rows
             file = TokenFile(np.frombuffer(content.as_buffer(), np.uint8))
             for i, (_, before) in enumerate(file.index.tolist()):
                 names, lengths, bits, packed = file.block(i)

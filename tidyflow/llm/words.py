@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 _SPACE = r"[\pZ\s\x{1c}-\x{1f}\x{85}]"
 _UNCUT = f"  |{_SPACE} ({_SPACE}|$)"
 #: Words that a task remembers, and bytes of text that it encodes at once.
-_MOST_WORDS, _SLICE_BYTES = 1 << 21, 2 << 20
+_MOST_WORDS, _SLICE_BYTES = 3 << 19, 4 << 20
 #: Letters that every Unicode version knows, then signs.
 _PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: Byte-level models spell each byte as a printable character: those that have none, from U+0100 on.
@@ -91,11 +91,15 @@ class WordEncoder:
     def _look_up(self, words: list[str]) -> np.ndarray:
         """Places of words in the memory, after adding those that it lacks."""
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        new, first = np.unique(hashes, return_index=True)
-        missing = np.append(self.known, np.uint64(0))[np.searchsorted(self.known, new)] != new
+        order = np.argsort(hashes)  # looked up in order, they are found several times faster
+        hashes = hashes[order]
+        missing = np.append(self.known, np.uint64(0))[np.searchsorted(self.known, hashes)] != hashes
+        missing[1:] &= hashes[1:] != hashes[:-1]
         if missing.any():
-            self._learn(new[missing], [words[i] for i in first[missing]])
-        return np.searchsorted(self.known, hashes)
+            self._learn(hashes[missing], [words[i] for i in order[missing]])
+        places = np.empty(len(words), np.int64)
+        places[order] = np.searchsorted(self.known, hashes)
+        return places
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         ids, sizes = self.find(words) if self.find else (np.empty(0, np.int32), np.full(len(words), -1))
@@ -119,7 +123,8 @@ class WordEncoder:
         for i, word in enumerate(words):
             if plain := _PLAIN.fullmatch(word):
                 core = plain[1].lower() if self.drops_spaces else plain[1]
-                own = [token.id for token in self.tokenizer.model.tokenize(core.encode().decode("latin-1").translate(_BYTES))]
+                spelt = core.replace(" ", "Ġ") if core.isascii() else core.encode().decode("latin-1").translate(_BYTES)
+                own = [token.id for token in self.tokenizer.model.tokenize(spelt)]
                 own += self._library(plain[2]) if plain[2] else []
             else:
                 own = self._library(word)
