@@ -44,19 +44,24 @@ def encode_documents(documents: DataFrame, tokenizer_json: str, lexicon_words: i
         ids, ends = _task_encoder(shared.value, name).encode(texts)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
-    return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>").asNondeterministic()("text"))  # so that it runs once a row
+    return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>")("text"))
 
 
 def decode_ids(token_ids: Column | str, tokenizer_json: str) -> Column:
     """The text that the tokenizers library decodes from a column of ids, special tokens included."""
+    return F.arrow_udf(lambda lists: decode_lists(lists, tokenizer_json), "string")(token_ids)
 
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = _tokens(tokenizer_json)
-        if tokens is None:
-            return pa.array(Tokenizer.from_str(tokenizer_json).decode_batch(lists.to_pylist(), skip_special_tokens=False), pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(lists.values)), " ")
 
-    return F.arrow_udf(decode, "string")(token_ids)
+def decode_lists(lists: pa.ListArray, tokenizer_json: str) -> pa.StringArray:
+    tokens = _tokens(tokenizer_json)
+    if tokens is None:
+        return pa.array(Tokenizer.from_str(tokenizer_json).decode_batch(lists.to_pylist(), skip_special_tokens=False), pa.string())
+    return join_lists(lists, tokens.take(lists.flatten()))
+
+
+def join_lists(lists: pa.ListArray, texts: pa.StringArray) -> pa.StringArray:
+    """Join each list's texts by spaces; ``texts`` has one for every item of ``lists``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), texts), " ")
 
 
 def frequent_words(documents: DataFrame, most: int) -> list[str]:

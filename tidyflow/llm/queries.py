@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.llm import chat, decontaminate, lexicon, line_dedup, passages, quality, secrets, similar_vectors, simhash, token_files
 from tidyflow.llm.storage import shared_folder
 
+#: Documents whose ids and texts are held at once.
+_AT_ONCE = 500
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -68,9 +74,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
     tokenizer = tokenizer_json("word_bpe_49k.json")
     encoded = lexicon.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    decoded = encoded.select("doc_id", "token_ids", lexicon.decode_ids("token_ids", tokenizer).alias("decoded"))
-    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), _sha256("decoded").alias("decoded_sha256"))
+
+    def digests(lists: pa.Array) -> pa.Array:
+        rows = []
+        for own in (lists[i : i + _AT_ONCE] for i in range(0, len(lists), _AT_ONCE)):
+            ids, texts = lexicon.join_lists(own, own.flatten().cast(pa.string())), lexicon.decode_lists(own, tokenizer)
+            rows += [(n, _digest(a), _digest(b)) for n, a, b in zip(pc.list_value_length(own).to_pylist(), ids, texts)]
+        columns = zip(*rows) if rows else [[]] * 3
+        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digest = F.arrow_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return encoded.select("doc_id", digest("token_ids").alias("digest")).select("doc_id", "digest.*")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,5 +98,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _digest(text: pa.StringScalar) -> str:
+    return hashlib.sha256(text.as_buffer() or b"").hexdigest()
+
+
 def _sha256(text: str) -> Column:
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
