@@ -11,7 +11,7 @@ import pytest
 from tidyflow.plans import tables
 
 JOBS = ["normalized_drivers", "drivers_without_sentinels", "drivers_without_age_unit", "driver_ages",
-        "driver_valid_ages", "driver_services", "drivers_from_json", "relanded_paths", "late_files", "run_history"]
+        "driver_valid_ages", "driver_services", "drivers_from_json", "relanded_paths", "late_files", "run_history", "repaired_cafe_sales"]
 
 
 def norm(v):
@@ -28,7 +28,7 @@ def test_job_matches_reference(spark, data_root, scale, job):
     data_dir = os.path.join(data_root, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("driver_records", "landing_files", "file_lines", "ingest_runs"):
+    for name in ("cafe_sales", "driver_records", "landing_files", "file_lines", "ingest_runs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     want = Counter(tuple(norm(v) for v in r) for r in con.execute(tables.reference_sql(job)).fetchall())
     got = Counter(tuple(norm(v) for v in r) for r in getattr(tables, job)(spark, data_dir).collect())
