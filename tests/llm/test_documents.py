@@ -2,11 +2,14 @@
 
 import collections
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -126,6 +129,23 @@ def test_masks_meet_every_13_words_with_two_replaced():
     assert all(hit({a, b}) for a in range(13) for b in range(13))
 
 
+@pytest.mark.parametrize("size", range(1, 13))
+def test_short_items_are_found_with_every_allowed_replacement(size):
+    item = [f"w{i}" for i in range(size)]
+    index = decontaminate.SeedIndex.of([7], [" ".join(item)], 13, 0.8)
+    changed = [set(c) for n in range(4) for c in itertools.combinations(range(size), n)]
+    texts = ["before " + " ".join("other" if i in c else w for i, w in enumerate(item)) + " after" for c in changed]
+    found = index.search(pa.array(texts)).to_pylist()
+    allowed = 0 if size < 8 else size - math.ceil(0.8 * size)
+    assert [[(f["start"], f["end"], f["n_equal"]) for f in own] for own in found] == [[(1, 1 + size, size - len(c))] if len(c) <= allowed else [] for c in changed]
+
+
+def test_items_in_scripts_without_spaces_are_found():
+    item = "水在标准大气压下的沸点是多少摄氏度"
+    index = decontaminate.SeedIndex.of([7], [item], 13, 0.8)
+    assert [len(x) for x in index.search(pa.array([f"请问{item}？谢谢", f"请问{item.replace('沸', '冰')}？", "今天天气很好，我们去公园散步吧"])).to_pylist()] == [1, 1, 0]
+
+
 def test_secrets_are_scanned_once_for_each_content(spark, empty):
     key = "0123456789abcdef" * 2
     text = f'é api_key: "{key}" PassWord=short Token = longenough1 AKIAABCDEFGHIJKL AKIASHORT'

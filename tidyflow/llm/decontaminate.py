@@ -11,8 +11,10 @@ once and never shuffled.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,13 @@ from xxhash import xxh3_64_intdigest
 
 #: Word positions that count. Any 13 words with at most 2 of them replaced match one of these masks somewhere.
 _MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
-_SPAN = 8
+_SPAN, _COVERED = 8, 13
+#: Items of fewer words say too little to be found with words replaced.
+_LEAST_WORDS = 8
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-#: An odd multiplier for each picked word.
-_FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(6)], np.uint64)
+#: Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which have no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_FACTOR = 0x9E3779B97F4A7C15
 _BLOCK_BYTES, _PLACES = 32 << 20, 1 << 14
 
 
@@ -34,8 +39,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
 
     A passage is a run of overlapping stretches of ``min_words`` words (or of a
     whole shorter item) in which at least ``min_equal`` of the words are equal,
-    case and punctuation aside. Positions count words. Items of fewer than 8
-    words say too little and are not looked for; null texts hold nothing.
+    case and punctuation aside. Items of fewer than 8 words must be there word
+    for word. Positions count words; in scripts without spaces every letter is
+    one. Null texts hold nothing.
     """
     rows = documents.select("doc_id", _overlaps(documents, benchmark, min_words, min_equal).alias("found"))
     return rows.select("doc_id", F.inline("found"))
@@ -62,14 +68,31 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, min_words: int, min_eq
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' lower-case words in one row, and where each text begins in it (and the end)."""
-    hashes = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in (_WORD.findall((t or "").lower().encode()) for t in texts)]
+    spaced = (t if t.isascii() else _UNSPACED.sub(r" \g<0> ", t) for t in (t or "" for t in texts))
+    hashes = [np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) for words in (_WORD.findall(t.lower().encode()) for t in spaced)]
     return np.concatenate([np.empty(0, np.uint64), *hashes]), np.cumsum([0, *map(len, hashes)])
 
 
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """Hash of the words that ``mask`` picks, for every window that fits."""
-    n = max(0, len(words) - _SPAN + 1)
-    return sum((words[i : i + n] * factor for i, factor in zip(mask, _FACTORS)), np.full(n, mask[2] + 8 * mask[3], np.uint64))
+    n = max(0, len(words) - mask[-1])
+    return sum((words[i : i + n] * np.uint64(pow(_FACTOR, k, 1 << 64)) for k, i in enumerate(mask, 1)), np.full(n, xxh3_64_intdigest(repr(mask)), np.uint64))
+
+
+def _replaceable(item_words: int, min_words: int, min_equal: float) -> int:
+    """How many words of a stretch may differ, in an item of so many words."""
+    size = min(min_words, item_words)
+    return 0 if item_words < _LEAST_WORDS else max(0, min(size - 1, size - math.ceil(min_equal * size)))
+
+
+def short_masks(size: int, replaced: int) -> list[tuple[int, ...]]:
+    """Masks for a whole stretch of ``size`` words, one of which avoids any ``replaced`` words.
+
+    The stretch is cut into three groups more than words may be replaced, and
+    each mask picks three groups.
+    """
+    groups = [g.tolist() for g in np.array_split(np.arange(size), min(size, replaced + 3))]
+    return [tuple(i for g in picked for i in g) for picked in combinations(groups, len(groups) - replaced)]
 
 
 @dataclass
@@ -82,18 +105,30 @@ class SeedIndex:
     seeds: np.ndarray
     places: np.ndarray
     filled: np.ndarray
+    masks: list[tuple[int, ...]]
     min_words: int
     min_equal: float
 
     @classmethod
     def of(cls, item_ids: list[int | None], texts: list[str], min_words: int, min_equal: float) -> SeedIndex:
         words, ends = word_hashes(texts)
-        starts = np.flatnonzero(np.arange(len(words)) <= np.repeat(ends[1:], np.diff(ends)) - _SPAN)
-        seeds = np.concatenate([_seeds(words, mask)[starts] for mask in _MASKS])
+        sizes = np.diff(ends)
+        left = np.repeat(ends[1:], sizes) - np.arange(len(words))
+        kinds = np.minimum(sizes, max(min_words, _LEAST_WORDS))  # items of one kind share their masks
+        kind_of_word = np.repeat(kinds, sizes)
+        seeds, places, masks = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+        for kind in np.unique(kinds[kinds > 0]).tolist():
+            size = min(min_words, kind)
+            own, span = (_MASKS, _SPAN) if size >= _COVERED else (short_masks(size, _replaceable(kind, min_words, min_equal)), size)
+            starts = np.flatnonzero((kind_of_word == kind) & (left >= span))
+            seeds += [_seeds(words, mask)[starts] for mask in own]
+            places += [starts] * len(own)
+            masks += own
+        seeds, places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(seeds, kind="stable")
         filled = np.zeros(1 << 22, bool)  # a first look that most windows of a document do not pass
         filled[seeds >> np.uint64(42)] = True
-        return cls(np.array([-1 if i is None else i for i in item_ids], np.int64), words, ends, seeds[order], np.tile(starts, len(_MASKS))[order], filled, min_words, min_equal)
+        return cls(np.array([-1 if i is None else i for i in item_ids], np.int64), words, ends, seeds[order], places[order], filled, list(dict.fromkeys(masks)), min_words, min_equal)
 
     def search(self, texts: pa.Array) -> pa.Array:
         words, ends = word_hashes(texts.to_pylist())
@@ -106,7 +141,7 @@ class SeedIndex:
     def _alignments(self, words: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
         """(text, item, shift) wherever seeds agree: word i of the item stands beside word i + shift of the text."""
         pairs = [np.empty((0, 3), np.int64)]
-        for mask in _MASKS:
+        for mask in self.masks:
             seeds = _seeds(words, mask)
             at = np.flatnonzero(self.filled[seeds >> np.uint64(42)])
             for at in np.split(at, range(_PLACES, len(at), _PLACES)):
@@ -126,7 +161,7 @@ class SeedIndex:
         if last - first < size:
             return []
         equal = np.concatenate(([0], np.cumsum(own[first:last] == text[first + shift : last + shift])))
-        good = np.flatnonzero(equal[size:] - equal[:-size] >= self.min_equal * size)
+        good = np.flatnonzero(equal[size:] - equal[:-size] >= size - _replaceable(len(own), self.min_words, self.min_equal))
         if not len(good):
             return []
         cuts = np.flatnonzero(np.diff(good) > size) + 1
