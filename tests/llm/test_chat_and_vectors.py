@@ -27,6 +27,15 @@ def test_a_long_conversation_comes_in_parts(spark):
     assert chat.rotate_speakers(turns.limit(0)).count() == 0
 
 
+def test_opening_system_turns_head_every_part(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "al", "Hi"), (1, 2, "system", "later"), (1, 3, "bo", "Yo"), (1, 4, "al", "Bye")]
+    rows = {(r.speaker, r.part): r for r in chat.rotate_speakers(spark.createDataFrame(turns, TURNS), part_turns=2).collect()}
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    assert len(rows) == 6 and all(r.text.startswith(opening) and r.text.count("Be kind.") == 1 for r in rows.values())
+    assert [rows["al", p].n_turns for p in range(3)] == [2, 2, 1] and "later" not in rows["al", 2].text
+    assert [[r.text[t.start : t.end] for t in r.targets] for r in (rows["al", 2], rows["bo", 1], rows["bo", 2])] == [["Bye<|im_end|>"], ["Yo<|im_end|>"], []]
+
+
 def test_matches_equal_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "_TREE", 300)
     monkeypatch.setattr(similar_vectors, "_QUERIES", 7)

@@ -22,7 +22,9 @@ def rotate_speakers(turns: DataFrame, system_role: str = "system", part_turns: i
     rendering and have none of their own.
 
     A conversation of more than ``part_turns`` turn numbers comes in parts,
-    numbered from 0, so that no row outgrows memory. Turns are in order of
+    numbered from 0, so that no row outgrows memory. System turns from before
+    anyone speaks are repeated at the head of each later part; ``n_turns`` does
+    not count them again. Turns are in order of
     turn, role and text, nulls last; repeated rows are repeated turns. A null
     role is a speaker named "unknown" and a null text is empty. Marks inside a
     text are broken up, so that no speaker can pose as another.
@@ -32,16 +34,30 @@ def rotate_speakers(turns: DataFrame, system_role: str = "system", part_turns: i
                         F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text")).alias("said"))
     speakers = rows.where(F.col("role") != system_role).select(F.col("conv_id").alias("of"), F.col("role").alias("speaker")).distinct()
     parts = rows.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
-    seen = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
+    seen = parts.join(_with_openings(speakers, parts, system_role), F.col("conv_id").eqNullSafe(F.col("of")))
+    earlier = F.flatten(F.transform(F.filter("openings", lambda o: o["part"] < F.col("part")), lambda o: o["opening"]))
+    seen = seen.withColumn("n_turns", F.size("said")).withColumn("said", F.when(F.col("openings").isNull(), F.col("said")).otherwise(F.concat(earlier, "said")))
     heads = F.transform("said", lambda m: _head(m["role"], system_role))
     bodies = F.transform("said", lambda m: F.concat(m["text"], F.lit(_END)))
-    rendered = seen.select("conv_id", "speaker", "part", "said", heads.alias("heads"), bodies.alias("bodies"))
+    rendered = seen.select("conv_id", "speaker", "part", "n_turns", "said", heads.alias("heads"), bodies.alias("bodies"))
     lengths = F.transform(F.arrays_zip("said", "heads", "bodies"), lambda x: F.struct(
         F.char_length(x["heads"]).alias("head"), F.char_length(x["bodies"]).alias("body"), (x["said"]["role"] == F.col("speaker")).alias("own")))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("targets"))
     targets = F.aggregate(lengths, nothing, _step, lambda done: done["targets"])
     text = F.array_join(F.transform(F.arrays_zip("heads", "bodies"), lambda x: F.concat(x["heads"], x["bodies"], F.lit("\n"))), "")
-    return rendered.select("conv_id", "speaker", "part", text.alias("text"), targets.alias("targets"), F.size("said").alias("n_turns"))
+    return rendered.select("conv_id", "speaker", "part", text.alias("text"), targets.alias("targets"), "n_turns")
+
+
+def _with_openings(speakers: DataFrame, parts: DataFrame, system_role: str) -> DataFrame:
+    """``speakers`` with the system turns that open their conversation, by part; null if it has one part only."""
+    speaks = F.array_position(F.transform("said", lambda m: m["role"] != system_role), True)
+    opening = F.when(speaks == 0, F.col("said")).otherwise(F.slice("said", 1, F.greatest(speaks - 1, F.lit(0)).cast("int")))
+    heads = parts.select("conv_id", "part", speaks.alias("speaks"), opening.alias("opening"))
+    openings = heads.groupBy("conv_id").agg(
+        F.count("*").alias("n_parts"), F.min(F.when(F.col("speaks") > 0, F.col("part"))).alias("first"),
+        F.array_sort(F.collect_list(F.when(F.size("opening") > 0, F.struct("part", "opening")))).alias("openings"))
+    openings = openings.where("n_parts > 1").select(F.col("conv_id").alias("opened"), F.filter("openings", lambda o: o["part"] <= F.col("first")).alias("openings"))
+    return speakers.join(openings, F.col("of").eqNullSafe(F.col("opened")), "left").select("of", "speaker", "openings")
 
 
 def _head(role: Column, system_role: str) -> Column:
