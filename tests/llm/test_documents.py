@@ -146,6 +146,13 @@ def test_items_in_scripts_without_spaces_are_found():
     assert [len(x) for x in index.search(pa.array([f"请问{item}？谢谢", f"请问{item.replace('沸', '冰')}？", "今天天气很好，我们去公园散步吧"])).to_pylist()] == [1, 1, 0]
 
 
+def test_one_row_stays_of_each_group_with_repeated_or_null_ids(spark):
+    a, b, c, d = ("one two three four five", "six seven eight nine ten", "red green blue black white", "salt pepper sugar flour rice")
+    rows = [(1, a), (1, a), (None, a), (1, b), (2, c), (3, c), (None, d), (None, d)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, a), (1, b), (2, c), (None, d)]
+
+
 def test_secrets_are_scanned_once_for_each_content(spark, empty):
     key = "0123456789abcdef" * 2
     text = f'é api_key: "{key}" PassWord=short Token = longenough1 AKIAABCDEFGHIJKL AKIASHORT'

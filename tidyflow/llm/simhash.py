@@ -15,12 +15,12 @@ differ in a few bits. Candidates are found without comparing all pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -58,23 +58,44 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_bits
     smallest doc_id that links reach, the document itself included; it is null
     only where all of them are null. Documents without words link to each other.
     """
-    hashed = F.arrow_udf(lambda texts: pa.array(
-        np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64)), "bigint")
-    rows = documents.select("doc_id", hashed("text").alias("fingerprint")).checkpoint()
-    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    rows, rooted = _rooted_fingerprints(documents, shingle_words, max_bits)
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     by_fingerprint = rooted.join(groups, "root").select("fingerprint", "component_id")
     return rows.join(by_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows whose doc_id is the smallest of their group of near duplicates."""
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """One row of each group of near duplicates: one with the smallest doc_id, nulls last.
+
+    Of several such rows, those with the smallest fingerprint are preferred;
+    any one of these stays.
+    """
+    rows, rooted = _rooted_fingerprints(documents, shingle_words, max_bits)
+    first = F.min(F.struct(F.col("least").isNull().alias("unnumbered"), F.col("least").alias("kept_id"), F.col("fingerprint").alias("kept_fingerprint")))
+    kept = rooted.groupBy("root").agg(first.alias("first")).select("first.kept_id", "first.kept_fingerprint").checkpoint()
+    repeated = rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    shared = kept.join(repeated, kept["kept_id"] == repeated["doc_id"], "left_semi").union(kept.where("kept_id is null")).checkpoint()
+    if shared.isEmpty():
+        return documents.join(kept, documents["doc_id"] == kept["kept_id"], "left_semi")
+    alone = kept.join(shared.select(F.col("kept_id").alias("shared_id")), F.col("kept_id") == F.col("shared_id"), "left_anti").where("kept_id is not null")
+    marked = documents.withColumn("_fingerprint", _hashed(shingle_words)("text"))
+    same = marked["doc_id"].eqNullSafe(shared["kept_id"]) & (marked["_fingerprint"] == shared["kept_fingerprint"])
+    picked = marked.join(shared, same, "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).drop("_fingerprint")
+    return documents.join(alone, documents["doc_id"] == alone["kept_id"], "left_semi").union(picked)
+
+
+def _hashed(shingle_words: int) -> Callable[..., Column]:
+    return F.arrow_udf(lambda texts: pa.array(
+        np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64)), "bigint")
+
+
+def _rooted_fingerprints(documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, fingerprint) per document, and (fingerprint, least, root): its smallest doc_id and what its group shares."""
+    rows = documents.select("doc_id", _hashed(shingle_words)("text").alias("fingerprint")).checkpoint()
+    distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
+    return rows, distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
