@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm import chat, decontaminate, lexicon, line_dedup, passages, quality, secrets, similar_vectors, simhash, token_files
+from tidyflow.llm import chat, decontaminate, lexicon, line_dedup, passages, quality, routed_vectors, secrets, similar_vectors, simhash, token_files
 from tidyflow.llm.storage import shared_folder
 
 #: Documents whose ids and texts are held at once.
@@ -92,6 +92,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return similar_vectors.most_similar(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def routed_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest found for every twentieth embedding."""
+    return routed_vectors.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
