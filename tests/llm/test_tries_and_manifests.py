@@ -68,9 +68,9 @@ def _tree(level):
     return levels
 
 
-@pytest.mark.parametrize("size", [1, 16, 17, 4096, 4500])
+@pytest.mark.parametrize("size", [1, 16, 17, 256, 300])
 def test_positions_follow_from_subtree_sizes(size):
-    leaves = min(size, 4096)
+    leaves = min(size, merkle._BLOCK)
     levels, log = merkle._levels(size), []
 
     def write(level, i):

@@ -2,7 +2,7 @@
 
 Documents are the leaves of one tree for each source, and the roots of these are
 the leaves of another tree. Runs of up to 16 nodes share a parent. Builders each
-take an aligned block of leaves, three levels high, and write its nodes in the
+take an aligned block of leaves, two levels high, and write its nodes in the
 order in which they are complete: a node comes right after all below it. So a
 node's position in that log follows from the sizes of the subtrees before it,
 and a proof finds the siblings that it needs without any index. The tops of the
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidyflow.operators.ordering import with_position
 
-_RUN, _HEIGHT = 16, 3
+_RUN, _HEIGHT = 16, 2
 _BLOCK = _RUN**_HEIGHT
 _HEX = 64  # characters of a digest
 _FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -112,7 +112,7 @@ def _grow(nodes: DataFrame, folder: str) -> DataFrame:
     """Build all trees of ``nodes``, storey by storey, into logs below ``folder``; return (tree, digest) of their roots.
 
     ``nodes`` has tree, size (how many nodes its tree has there), place and
-    digest. Each round leaves one node of 4,096.
+    digest. Each round leaves one node of 256.
     """
     spark, roots, storey = nodes.sparkSession, None, 0
     while True:
