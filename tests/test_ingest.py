@@ -24,21 +24,6 @@ def test_ledger_and_numbering_with_bad_middle_file(spark, workdir):
     assert nums == {"a.csv": 0, "b.csv": None, "c.csv": 1}
 
 
-def test_enrich_run_archives_good_files_and_rerun_adds_nothing(spark, workdir):
-    root, out, arch = landing(f"{workdir}/in"), f"{workdir}/out", f"{workdir}/arch"
-    run = ingest.enrich_landed_files(spark, root, out, arch, max_bad_rows=0, ledger_path=f"{workdir}/ledger")
-    assert run.summary.collect()[0] == (3, 2, 1, 2)
-    [first_run] = os.listdir(arch)
-    assert sorted(os.listdir(f"{arch}/{first_run}")) == ["a.csv", "c.csv"]
-    assert sorted(os.listdir(root)) == ["b.csv", "notes.txt"]
-    rows = sorted((r.source_file, r.id, r.value_with_tax) for r in run.output.collect())
-    assert rows == [("a.csv", "1", 1.0 * 1.1), ("a.csv", "2", 2.0 * 1.1), ("c.csv", "4", 4.0 * 1.1)]
-    assert len({r.processed_at for r in run.output.collect()}) == 1
-    again = ingest.enrich_landed_files(spark, root, out, arch, max_bad_rows=0, ledger_path=f"{workdir}/ledger")
-    assert again.output.count() == 3
-    assert again.summary.collect()[0] == (1, 0, 1, 0)
-
-
 def test_with_position_matches_sorted_order(spark):
     names = [f"f{i:04d}" for i in range(500)][::-1]
     df = spark.createDataFrame([(n,) for n in names], "source_file string").repartition(7)
@@ -50,5 +35,15 @@ def test_isolate_unreadable_files(spark, workdir):
     root = landing(f"{workdir}/in")
     with open(f"{root}/broken.csv", "wb") as f:
         f.write(b"id,name,value\n1,\xff\xfe,2\n")  # made-up bytes that are not UTF-8
-    got = {r.source_file: r.readable for r in ingest.isolate_unreadable_files(spark, root).collect()}
-    assert got == {"a.csv": True, "b.csv": True, "broken.csv": False, "c.csv": True}
+    got = {r.source_file: (r.readable, r.error is None) for r in ingest.isolate_unreadable_files(spark, root).collect()}
+    assert got == {"a.csv": (True, True), "b.csv": (True, True), "broken.csv": (False, False), "c.csv": (True, True)}
+
+
+def test_ledger_log_keeps_the_last_outcome(spark, workdir):
+    root, log = landing(f"{workdir}/in"), f"{workdir}/log"
+    ingest.append_ledger(spark, ingest.file_ledger(spark, root, 0), log)
+    write(f"{root}/b.csv", "id,name,value\n3,z,1\n4,z,1\n")
+    os.remove(f"{root}/c.csv")
+    ingest.append_ledger(spark, ingest.file_ledger(spark, root, 0), log)
+    got = {r.source_file: (r.n_rows, r.n_bad, r.ok) for r in ingest.current_ledger(spark, log).collect()}
+    assert got == {"a.csv": (2, 0, True), "b.csv": (2, 0, True), "c.csv": (1, 0, True)}

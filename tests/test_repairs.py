@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import os
 
 from conftest import write
 from pyspark.sql import functions as F
@@ -52,14 +51,6 @@ def test_line_stream_takes_any_form_of_the_path(spark, workdir):
     assert sorted(r.value for r in got.collect()) == ["one", "two"]
 
 
-def test_archive_keeps_both_files_of_one_name(spark, workdir):
-    for value in ("1.0", "2.0"):
-        write(f"{workdir}/in/a.csv", f"id,name,value\n1,x,{value}\n")
-        ingest.enrich_landed_files(spark, f"{workdir}/in", f"{workdir}/out", f"{workdir}/old").output.collect()
-    kept = [open(os.path.join(d, f)).read() for d, _, names in os.walk(f"{workdir}/old") for f in names if f == "a.csv"]
-    assert sorted(kept) == ["id,name,value\n1,x,1.0\n", "id,name,value\n1,x,2.0\n"]
-
-
 def test_one_file_run_reports_malformed_rows(spark, workdir):
     path = write(f"{workdir}/a.csv", "id,name,value\n1,x,oops\n2,y,3\n")
     assert ingest.enrich_one_file(spark, path, f"{workdir}/out", 4).count() == 2

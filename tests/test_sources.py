@@ -2,7 +2,9 @@
 
 import os
 
+import pytest
 from conftest import write
+from pyarrow import fs
 
 from tidyflow.sources import csv as csv_src
 from tidyflow.sources import files, items
@@ -42,7 +44,7 @@ def test_listing_keeps_underscore_and_skips_subfolders(spark, workdir):
 def test_line_source_splits_match_whole_files(spark, workdir):
     lines = [f"{i},name {i},{i}.5" + ("\r" if i % 3 == 0 else "") for i in range(300)] + ["", "last"]
     write(f"{workdir}/big.csv", "\n".join(lines))  # no trailing newline on purpose
-    small = files.file_lines(spark, workdir, max_split_bytes=97)
+    small = files.file_lines(spark, workdir, range_bytes=97)
     got = small.join(items.line_numbers(small), ["source_file", "split_start"]) \
         .selectExpr("lines_before + line_index + 1 AS n", "line").orderBy("n").collect()
     assert [r.line for r in got] == [ln.rstrip("\r") for ln in lines]
@@ -64,3 +66,32 @@ def test_bad_rows_flagged(spark, workdir):
     got = {r.id: r.bad for r in items.read_landed_items(spark, workdir, with_flags=True).collect()}
     assert got == {"1": False, "2": False, "3": False, "4": True, "5": True, "6": True, "7": False}
     assert os.path.exists(f"{workdir}/f.csv")
+
+
+def test_a_missing_landing_directory_is_an_error(spark, workdir):
+    with pytest.raises(FileNotFoundError):
+        files.file_lines(spark, f"{workdir}/mistyped")
+
+
+def test_any_form_of_a_local_path_works(spark, workdir):
+    write(f"{workdir}/a b%20.csv", "id,name,value\n1,x,2\n")
+    for path in (workdir, f"file:{workdir}", f"file://{workdir}/"):
+        assert [r.source_file for r in items.read_landed_items(spark, path).collect()] == ["a b%20.csv"]
+
+
+def test_stores_of_other_kinds_are_addressed_alike(monkeypatch):
+    class Stores:
+        from_uri = staticmethod(lambda uri: (uri, uri.split("://")[1].rstrip("/")))
+
+    monkeypatch.setattr(fs, "FileSystem", Stores)
+    assert files.open_store("s3a://bucket/in/a b.csv") == ("s3://bucket/", "bucket/in/a b.csv")
+
+
+def test_errors_are_rows_of_their_range(spark, workdir):
+    write(f"{workdir}/good.csv", "id,name,value\n1,x,2\n")
+    with open(f"{workdir}/bad.csv", "wb") as f:
+        f.write(b"id,name,value\n" + b"1,x,2\n" * 40 + b"2,\xe9t\xe9,3\n" + b"3,y,4\n" * 40)  # made-up Latin-1 text
+    listed = files.file_listing(spark, workdir).select("source_file", "path", "n_bytes")
+    missing = spark.createDataFrame([("gone.csv", f"file:{workdir}/gone.csv", None)], listed.schema)
+    found = files.read_lines(listed.union(missing), range_bytes=50, errors=True).where("error IS NOT NULL").groupBy("source_file").count()
+    assert {tuple(r) for r in found.collect()} == {("bad.csv", 1), ("gone.csv", 1)}

@@ -1,27 +1,18 @@
-"""The Enrich job over a landing directory, and its bookkeeping.
+"""Questions about the files of a landing directory, and enriching a single one.
 
-One run lists the ``*.csv`` files directly in the landing directory, reads
-them in one scan, records a ledger row per file, writes the enriched rows of
-the files that passed with one output folder per source file, moves those
-inputs to an archive and summarises the run. Failed files stay in landing.
-
-State between runs is the archive (a consumed file is no longer in landing,
-so the next run cannot read it twice) and the ledger table, which is keyed
-by source file and merged on every run.
+Runs that take all landed files and keep a journal are in :mod:`tidyflow.plans.runs`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.operators.enrich import add_taxed_value, run_instant, stamp_processed_at
+from tidyflow.operators.enrich import add_taxed_value, stamp_processed_at
 from tidyflow.operators.ordering import with_position
-from tidyflow.sinks import archive as archiver
-from tidyflow.sinks.csv import csv_sink_per_file, read_csv_back
+from tidyflow.sinks.csv import WRITE_OPTIONS, read_csv_back
 from tidyflow.sources import files, items
 
 ENRICHED_SCHEMA = (
@@ -106,96 +97,16 @@ def enrich_rows(rows: DataFrame, at: dt.datetime | None = None, factor: float =
     return stamp_processed_at(add_taxed_value(rows.select("source_file", "id", "name", "value"), factor=factor), at)
 
 
-def upsert_by_key(spark: SparkSession, new: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
-    """Merge ``new`` into the parquet table at ``path``, replacing rows by ``key``.
-
-    The table is partitioned into hash buckets of ``key``; only buckets that
-    receive new rows are rewritten (dynamic partition overwrite). The merged
-    rows are checkpointed first, so the overwrite never reads the files it
-    replaces.
-    """
-    bucketed = new.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if files.list_directory(path):
-        old = spark.read.parquet(path)
-        touched = bucketed.select("_bucket").distinct()
-        kept = old.join(touched, "_bucket", "left_semi").join(bucketed.select(key), key, "left_anti")
-        merged = kept.unionByName(bucketed).checkpoint()
-    else:
-        merged = bucketed
-    (
-        merged.repartition("_bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
-    )
-    return spark.read.parquet(path).drop("_bucket")
-
-
-@dataclass
-class EnrichRun:
-    """What one Enrich run produced. ``output`` is everything under the output root."""
-
-    instant: dt.datetime
-    manifest: DataFrame
-    ledger: DataFrame
-    archived: DataFrame | None
-    summary: DataFrame
-    output: DataFrame
-
-
-def run_summary(manifest: DataFrame, ledger: DataFrame, archived: DataFrame | None) -> DataFrame:
-    """One row: files found, processed (ok), failed and archived."""
-    per_file = manifest.select("source_file").join(ledger.select("source_file", "ok"), "source_file", "left")
-    if archived is None:
-        per_file = per_file.withColumn("archived", F.lit(False))
-    else:
-        per_file = per_file.join(archived.select("source_file", "archived"), "source_file", "left")
-    return per_file.agg(
-        F.count(F.lit(1)).cast("bigint").alias("files_found"),
-        F.count_if(F.col("ok")).cast("bigint").alias("files_processed"),
-        F.count_if(~F.col("ok")).cast("bigint").alias("files_failed"),
-        F.count_if(F.col("archived")).cast("bigint").alias("files_archived"),
-    )
+def append_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> None:
+    """Add the outcomes of one more ledger run to the log at ``path``; what it holds already is not touched."""
+    ledger.write.parquet(f"{path}/run={len(files.names_in(spark, path)) + 1}")
 
 
-def enrich_landed_files(spark: SparkSession, landing: str, out: str, archive: str | None = None,
-                        max_bad_rows: int | None = None, at: dt.datetime | None = None,
-                        ledger_path: str | None = None) -> EnrichRun:
-    """One Enrich run over ``landing`` (see the module docs).
-
-    The ledger is computed first in one aggregate pass and checkpointed (or
-    merged into ``ledger_path``); only then are rows of ok files written, so
-    a failed file never leaves partial output. A run that finds no rows
-    writes nothing.
-    """
-    instant = run_instant(at)
-    manifest = landed_csv_files(spark, landing).checkpoint()
-    rows = items.read_landed_items(spark, landing, with_flags=True)
-    ledger = ledger_from_rows(manifest, rows, max_bad_rows)
-    ledger = upsert_by_key(spark, ledger, ledger_path, "source_file") if ledger_path else ledger.checkpoint()
-    run_ledger = ledger.join(manifest.select("source_file"), "source_file", "left_semi")
-    good = rows if max_bad_rows is None else rows.join(run_ledger.filter("ok").select("source_file"), "source_file", "left_semi")
-    if run_ledger.filter("ok AND n_rows > 0").limit(1).count():
-        csv_sink_per_file(enrich_rows(good, instant), out)
-    archived = None
-    if archive is not None:
-        folder = f"{archive.rstrip('/')}/{instant:%Y%m%dT%H%M%S.%f}"
-        archived = archiver.archive_files(run_ledger.filter("ok"), landing, folder)
-    output = enriched_output(spark, out)
-    return EnrichRun(instant, manifest, run_ledger, archived, run_summary(manifest, run_ledger, archived), output)
-
-
-def enriched_output(spark: SparkSession, out: str) -> DataFrame:
-    """Everything under an Enrich output root, with ``source_file`` from the folders."""
-    if not files.list_directory(out) and not _has_subdirs(out):
-        return spark.createDataFrame([], ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
-    return read_csv_back(spark, out, ENRICHED_SCHEMA, multi_line=False).select(*ENRICHED_COLUMNS)
-
-
-def _has_subdirs(path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    fs, root = files._filesystem(path)
-    info = fs.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
-    return any(i.type == pafs.FileType.Directory for i in info)
+def current_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The last outcome of every file in the log at ``path``, one row for each."""
+    log = spark.read.schema("source_file string, n_rows bigint, n_bad bigint, ok boolean, run int").parquet(path)
+    last = F.max_by(F.struct("n_rows", "n_bad", "ok"), "run").alias("last")
+    return log.groupBy("source_file").agg(last).select("source_file", "last.*")
 
 
 def enrich_one_file(spark: SparkSession, src: str, out: str, batch_num: int = 0,
@@ -206,11 +117,10 @@ def enrich_one_file(spark: SparkSession, src: str, out: str, batch_num: int = 0,
     tasks. A one-row ledger is written next to the output under ``_ledger``: the
     file is ``ok`` if none of its rows is malformed.
     """
-    folder, name = src.rsplit("/", 1)
-    rows = items.parse_item_lines(files.file_lines(spark, folder, names=[name]))
+    rows = items.parse_item_lines(files.one_file_lines(spark, src))
     enriched = stamp_processed_at(add_taxed_value(rows.select(*items.ITEM_COLUMNS)), at)
     target = out.rstrip("/") + f"/batch_{batch_num}"
-    enriched.write.mode("overwrite").options(**_write_opts()).csv(target)
+    enriched.write.mode("overwrite").options(**WRITE_OPTIONS).csv(target)
     back = read_csv_back(spark, target, "id string, name string, value double, value_with_tax double, processed_at timestamp",
                          multi_line=False)
     ledger = rows.agg(F.count("*").alias("n_rows"), F.count_if("bad").alias("n_bad")).select(
@@ -219,43 +129,12 @@ def enrich_one_file(spark: SparkSession, src: str, out: str, batch_num: int = 0,
     return back
 
 
-def _write_opts():
-    from tidyflow.sinks.csv import WRITE_OPTIONS
-
-    return WRITE_OPTIONS
-
-
 def isolate_unreadable_files(spark: SparkSession, landing: str, suffix: str = ".csv") -> DataFrame:
-    """``(source_file, readable, error)`` for every landed file, found by bisection.
-
-    All files are first read together in one strict pass (I/O errors and
-    text that is not valid UTF-8 fail it). Only when that read fails is the
-    file list split in halves and each half read again, until every failure
-    is pinned to one file; one bad file never hides the others. With no
-    unreadable file this is a single job. The loop runs on the driver over
-    file names only; the reads themselves are Spark jobs.
+    """(source_file, readable, error) for every landed file, from one pass over all of them.
+
+    A file is unreadable if it cannot be opened or any of it is not UTF-8 text.
     """
-    names = [name for name, _, _, _ in files.list_directory(landing, suffix)]
-    failed: dict[str, str] = {}
-
-    def probe(group):
-        try:
-            files.file_lines(spark, landing, suffix=suffix, names=group, strict=True) \
-                .write.format("noop").mode("overwrite").save()
-            return None
-        except Exception as e:  # a failed Spark job surfaces as a JVM or Python error
-            return str(e).strip() or type(e).__name__
-
-    pending = [names] if names else []
-    while pending:
-        group = pending.pop()
-        error = probe(group)
-        if error is None:
-            continue
-        if len(group) == 1:
-            failed[group[0]] = error
-        else:
-            mid = len(group) // 2
-            pending += [group[:mid], group[mid:]]
-    rows = [(n, n not in failed, failed.get(n)) for n in names]
-    return spark.createDataFrame(rows, "source_file string, readable boolean, error string")
+    listed = files.file_listing(spark, landing, suffix)
+    lines = files.read_lines(listed.select("source_file", "path", "n_bytes"), errors=True)
+    errors = lines.where("error IS NOT NULL").groupBy("source_file").agg(F.min("error").alias("error"))
+    return listed.select("source_file").join(errors, "source_file", "left").select("source_file", F.col("error").isNull().alias("readable"), "error")

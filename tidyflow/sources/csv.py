@@ -78,8 +78,7 @@ def csv_scan_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     values that do not spell their type become NULL (see
     :func:`typed_columns`). A large file is read by many tasks.
     """
-    folder, name = path.rsplit("/", 1)
-    lines = files.file_lines(spark, folder, names=[name]).filter((F.col("line_offset") > 0) & (F.col("line") != ""))
+    lines = files.one_file_lines(spark, path).filter(~files.is_first_line() & (F.col("line") != ""))
     fields = ", ".join(f"`{f.name}` string" for f in _as_struct(schema).fields)
     return typed_columns(lines.select(F.from_csv("line", fields, CSV_QUOTING).alias("row")).select("row.*"), schema)
 

@@ -1,207 +1,169 @@
-"""File-level sources for a landing directory, as Spark Python data sources.
-
-Spark's built-in file index silently skips names that start with ``_`` or
-``.`` (even when a path is given explicitly), cannot tell which line was the
-first of its file, and cannot number lines. Landing directories receive
-files named ``_items_....csv`` that must be read, item files whose first
-line must be checked, and bad rows that must be reported by line number.
-Two small data sources cover that:
-
-``tidyflow_listing``
-    One row per file directly inside a directory: name, full path, size and
-    modification time. Listing is metadata only.
-
-``tidyflow_lines``
-    One row per line of the listed files. Large files are cut into byte
-    ranges and small ones are packed together, the way Spark plans its own
-    file scans, so a single huge file is read by many tasks in parallel.
-    Each line carries its byte offset (0 for the first line of a file) and
-    its range, from which line numbers are derived without moving data.
-
-Lines end at ``\\n``; one ``\\r`` before it is dropped. Bytes are read and
-split in bulk with numpy and pyarrow, and rows leave the worker as Arrow
-record batches; parsing the lines into fields is left to Spark SQL
-(``from_csv``), so it runs in the JVM.
+"""Files of a landing directory as DataFrames: what is there, and every line of it.
+
+Spark's own file sources skip names that start with ``_`` or ``.``, cannot tell
+which line was the first of its file, cannot number lines, and fail as a whole
+if one file cannot be read. Landing directories receive such names and such
+files, so their lines are read here: files are cut into byte ranges, Spark deals
+the ranges to its tasks, and each task turns its ranges into Arrow batches.
+
+Paths may be in any store that Spark and pyarrow both reach, such as ``file:/``,
+``hdfs://`` and ``s3a://``. Lines end at ``\\n``; one ``\\r`` before it is dropped.
 """
 
 from __future__ import annotations
 
 import fnmatch
-import json
 import sys
+from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LISTING_SCHEMA = "source_file string, path string, n_bytes bigint, modified_at timestamp"
-LINES_SCHEMA = "source_file string, split_start bigint, line_index bigint, line_offset bigint, line string"
-
-_OPEN_COST = 4 * 1024 * 1024
-_MAX_SPLIT = 128 * 1024 * 1024
+_RANGE = 64 * 1024 * 1024
 _CHUNK = 8 * 1024 * 1024
 
 
-def _filesystem(path: str):
-    from pyarrow import fs as pafs
+# ---------------------------------------------------------------- stores
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` for Hadoop, and the file system that it is in."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there, there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
 
+def located(spark: SparkSession, path: str) -> str:
+    """Full address of an existing file or folder, with its store."""
+    there, store = hadoop_path(spark, path)
+    if not store.exists(there):
+        raise FileNotFoundError(path)
+    return store.resolvePath(there).toString()
 
-def _wanted(name: str, suffix: str, pattern: str, skip_hidden: bool) -> bool:
-    if skip_hidden and name[:1] in ("_", "."):
-        return False
-    if suffix and not name.endswith(suffix):
-        return False
-    if pattern and not fnmatch.fnmatchcase(name, pattern):
-        return False
-    return True
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all that is directly in ``folder``, in order; none if there is no such folder."""
+    there, store = hadoop_path(spark, folder)
+    return sorted(s.getPath().getName() for s in store.listStatus(there)) if store.exists(there) else []
 
-def list_directory(path: str, suffix: str = "", pattern: str = "", skip_hidden: bool = False):
-    """Files directly in ``path`` as ``(name, full_path, size, mtime)``; never recursive."""
-    from pyarrow import fs as pafs
 
-    fs, root = _filesystem(path)
-    info = fs.get_file_info(pafs.FileSelector(root, recursive=False, allow_not_found=True))
-    out = []
-    for f in info:
-        if f.type != pafs.FileType.File:
-            continue
-        if _wanted(f.base_name, suffix, pattern, skip_hidden):
-            full = f.path if "://" not in path else path.rstrip("/") + "/" + f.base_name
-            out.append((f.base_name, full, int(f.size), f.mtime))
-    out.sort()
-    return out
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; an existing one stays as it is."""
+    there, store = hadoop_path(spark, path)
+    store.mkdirs(there.getParent())
+    store.createNewFile(there)
 
 
-def _bool(options, key, default=False) -> bool:
-    return str(options.get(key, str(default))).lower() == "true"
+def open_store(address: str):
+    """The pyarrow file system of a full address, and the path in it."""
+    from pyarrow import fs
 
+    scheme, _, rest = address.partition(":")
+    if scheme == "file" or not rest:
+        return fs.LocalFileSystem(), "/" + (rest or address).lstrip("/")
+    host, _, path = rest.lstrip("/").partition("/")
+    store, root = fs.FileSystem.from_uri(f"{ {'s3a': 's3', 's3n': 's3'}.get(scheme, scheme)}://{host}/")
+    return store, f"{root.rstrip('/')}/{path}"
 
-class ListingPartition(InputPartition):
-    def __init__(self, path):
-        self.path = path
 
+# ---------------------------------------------------------------- listings
+def file_listing(spark: SparkSession, directory: str, suffix: str = "") -> DataFrame:
+    """(source_file, path, n_bytes, modified_at) of every file directly in ``directory``.
 
-class ListingReader(DataSourceReader):
-    def __init__(self, options):
-        self.options = options
+    Names that start with ``_`` or ``.`` are listed too; subfolders are not. The
+    directory must exist. It is listed anew whenever the result is computed.
+    """
+    address = located(spark, directory)
 
-    def partitions(self):
-        return [ListingPartition(self.options["path"])]
+    def listed(_):
+        import pyarrow as pa
+        from pyarrow import fs
 
-    def read(self, partition):
-        o = self.options
-        for name, full, size, mtime in list_directory(
-            partition.path, o.get("suffix", ""), o.get("pattern", ""), _bool(o, "skip_hidden")
-        ):
-            yield (name, full, size, mtime)
+        store, root = open_store(address)
+        found = [f for f in store.get_file_info(fs.FileSelector(root)) if f.type == fs.FileType.File and f.base_name.endswith(suffix)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([f.base_name for f in found], pa.string()), pa.array([f"{address.rstrip('/')}/{f.base_name}" for f in found], pa.string()),
+             pa.array([f.size for f in found], pa.int64()), pa.array([f.mtime for f in found], pa.timestamp("us", "UTC"))],
+            ["source_file", "path", "n_bytes", "modified_at"])
 
+    return spark.range(0, 1, 1, 1).mapInArrow(listed, LISTING_SCHEMA)
 
-class FileListingSource(DataSource):
-    """``spark.read.format("tidyflow_listing").option("path", dir).load()``."""
 
-    @classmethod
-    def name(cls):
-        return "tidyflow_listing"
+def with_status(files: DataFrame) -> DataFrame:
+    """``files`` with n_bytes and modified_at of each ``path`` as it is now; null if there is no such file."""
+    def looked_up(batches):
+        import pyarrow as pa
 
-    def schema(self):
-        return LISTING_SCHEMA
+        for batch in batches:
+            found = [store.get_file_info(path) for store, path in map(open_store, batch["path"].to_pylist())]
+            status = {"n_bytes": pa.array([f.size for f in found], pa.int64()), "modified_at": pa.array([f.mtime for f in found], pa.timestamp("us", "UTC"))}
+            yield pa.RecordBatch.from_arrays([*batch.columns, *status.values()], [*batch.schema.names, *status])
 
-    def reader(self, schema):
-        return ListingReader(self.options)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema)
+    return files.mapInArrow(looked_up, f"{schema}, n_bytes bigint, modified_at timestamp")
 
 
-class LineRanges(InputPartition):
-    """A packed list of ``(name, path, start, end)`` byte ranges."""
+# ---------------------------------------------------------------- lines
+def file_lines(spark: SparkSession, directory: str, suffix: str = "", first_only: bool = False, range_bytes: int = _RANGE) -> DataFrame:
+    """(source_file, split_start, line_index, line_offset, line): every line of the files in ``directory``."""
+    listed = file_listing(spark, directory, suffix).select("source_file", "path", "n_bytes")
+    return read_lines(listed, first_only, range_bytes).drop("path")
 
-    def __init__(self, ranges):
-        self.ranges = ranges
 
+def one_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same for one file."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    one = spark.createDataFrame([(name, located(spark, path))], "source_file string, path string")
+    return read_lines(with_status(one).drop("modified_at")).drop("path")
 
-def plan_ranges(files, parallelism: int, max_split: int = _MAX_SPLIT, open_cost: int = _OPEN_COST):
-    """Cut files into byte ranges and pack them into partitions.
 
-    Mirrors Spark's own file-scan planning: a split size of
-    ``min(max_split, max(open_cost, total / parallelism))``, large files cut
-    at that size, and ranges packed largest first with a per-file open cost.
-    """
-    files = [f for f in files if f[2] > 0]
-    if not files:
-        return [LineRanges([])]
-    total = sum(size + open_cost for _, _, size, _ in files)
-    split = int(min(max_split, max(open_cost, total // max(1, parallelism))))
-    ranges = []
-    for name, full, size, _ in files:
-        start = 0
-        while start < size:
-            end = min(size, start + split)
-            ranges.append((name, full, start, end))
-            start = end
-    ranges.sort(key=lambda r: r[3] - r[2], reverse=True)
-    parts, cur, cur_size = [], [], 0
-    for r in ranges:
-        length = r[3] - r[2]
-        if cur and cur_size + length > split:
-            parts.append(LineRanges(cur))
-            cur, cur_size = [], 0
-        cur.append(r)
-        cur_size += length + open_cost
-    if cur:
-        parts.append(LineRanges(cur))
-    return parts
+def read_lines(files: DataFrame, first_only: bool = False, range_bytes: int = _RANGE, errors: bool = False) -> DataFrame:
+    """Every line of ``files`` (path, n_bytes, ...), or each file's first line.
 
+    A line has the columns of its file but n_bytes, and ``split_start``, the
+    byte range that it begins in; ``line_index``, its place there; and
+    ``line_offset``, its first byte, 0 for the first line of a file.
 
-def _first_line_start(f, start: int) -> int:
-    """Offset of the first line that begins at or after ``start``."""
-    if start == 0:
-        return 0
-    f.seek(start - 1)
-    pos = start - 1
-    while True:
-        chunk = f.read(64 * 1024)
-        if not chunk:
-            return pos
-        i = chunk.find(b"\n")
-        if i >= 0:
-            return pos + i + 1
-        pos += len(chunk)
+    Text that is not UTF-8 has its bad bytes replaced, and a file that cannot
+    be opened fails the job. With ``errors`` such a range ends with a row that
+    has no line but an ``error`` instead, and all other files are read on.
+    """
+    kept = [f for f in files.schema if f.name != "n_bytes"]
+    last = F.lit(0) if first_only else F.col("n_bytes") - 1
+    ranges = files.where("n_bytes > 0 OR n_bytes IS NULL").select(
+        *[F.col(f"`{f.name}`") for f in kept], F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(last, F.lit(0)).cast("long"), F.lit(range_bytes).cast("long"))).alias("split_start"))
+    tasks = max(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), files.sparkSession.sparkContext.defaultParallelism)
+    size, chunk = (1, 64 * 1024) if first_only else (range_bytes, _CHUNK)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", split_start bigint, line_index bigint, line_offset bigint, line string"
+    return ranges.repartition(tasks).mapInArrow(lambda batches: _read(batches, size, chunk, errors), schema + (", error string" if errors else ""))
 
 
-def _batch(name, split_start, first_index, starts, parts, strict=False):
-    import numpy as np
+def _read(batches: Iterator, size: int, chunk: int, errors: bool) -> Iterator:
     import pyarrow as pa
-    import pyarrow.compute as pc
 
-    binary = pa.array(parts, type=pa.binary())
-    try:
-        text = binary.cast(pa.string())
-    except pa.ArrowInvalid:
-        if strict:
-            raise ValueError(f"{name}: not valid UTF-8 text")
-        text = pa.array([p.decode("utf-8", "replace") for p in parts], type=pa.string())
-    text = pc.replace_substring_regex(text, pattern="\r$", replacement="")
-    n = len(parts)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([name] * n, type=pa.string()),
-            pa.array(np.full(n, split_start, dtype=np.int64)),
-            pa.array(np.arange(first_index, first_index + n, dtype=np.int64)),
-            pa.array(np.asarray(starts, dtype=np.int64)),
-            text,
-        ],
-        names=["source_file", "split_start", "line_index", "line_offset", "line"],
-    )
-
-
-def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK, strict: bool = False):
-    """Yield Arrow batches of the lines that begin inside ``[start, end)``."""
+    for batch in batches:
+        for i in range(len(batch)):
+            path, start = batch["path"][i].as_py(), batch["split_start"][i].as_py()
+
+            def rows(lines, row=i, batch=batch):
+                same = [pa.repeat(column[row], len(lines[0])) for column in batch.columns]
+                return pa.RecordBatch.from_arrays(same + lines, batch.schema.names + ["line_index", "line_offset", "line"] + ["error"] * errors)
+
+            try:
+                for lines in read_range(path, start, start + size, chunk, strict=errors):
+                    yield rows(lines + [pa.nulls(len(lines[0]), pa.string())] * errors)
+            except (OSError, UnicodeError, pa.ArrowInvalid) as e:
+                if not errors:
+                    raise
+                nothing = pa.nulls(1, pa.int64())
+                yield rows([nothing, nothing, pa.nulls(1, pa.string()), pa.array([f"{type(e).__name__}: {e}"[:500]])])
+
+
+def read_range(path: str, start: int, end: int, chunk: int = _CHUNK, strict: bool = False) -> Iterator[list]:
+    """Arrays of index, offset and text of the lines that begin inside ``[start, end)``."""
     import numpy as np
 
-    fs, p = _filesystem(path)
-    with fs.open_input_file(p) as f:
+    store, p = open_store(path)
+    with store.open_input_file(p) as f:
         begin = _first_line_start(f, start)
         if begin >= end:
             return
@@ -211,19 +173,18 @@ def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK,
             data = f.read(chunk)
             if not data:
                 if buf and buf_off < end:
-                    yield _batch(name, start, index, [buf_off], [buf], strict)
+                    yield _lines(index, [buf_off], [buf], strict)
                 return
             buf += data
             last = buf.rfind(b"\n")
             if last < 0:
                 continue
             complete = buf[:last]
-            nl = np.flatnonzero(np.frombuffer(complete, dtype=np.uint8) == 10)
-            starts = np.concatenate(([0], nl + 1)) + buf_off
+            starts = np.concatenate(([0], np.flatnonzero(np.frombuffer(complete, dtype=np.uint8) == 10) + 1)) + buf_off
             parts = complete.split(b"\n")
             keep = int(np.searchsorted(starts, end, side="left"))
             if keep:
-                yield _batch(name, start, index, starts[:keep], parts[:keep], strict)
+                yield _lines(index, starts[:keep], parts[:keep], strict)
                 index += keep
             if keep < len(parts):
                 return
@@ -231,91 +192,38 @@ def read_range(name: str, path: str, start: int, end: int, chunk: int = _CHUNK,
             buf = buf[last + 1:]
 
 
-class LinesReader(DataSourceReader):
-    def __init__(self, options):
-        self.options = options
-
-    def partitions(self):
-        o = self.options
-        files = list_directory(o["path"], o.get("suffix", ""), o.get("pattern", ""), _bool(o, "skip_hidden"))
-        if o.get("names"):
-            wanted = set(json.loads(o["names"]))
-            files = [f for f in files if f[0] in wanted]
-        if _bool(o, "first_only"):
-            # Only lines that begin at byte 0: the first line of each file.
-            files = [(name, full, min(size, 1), mtime) for name, full, size, mtime in files]
-        return plan_ranges(
-            files,
-            int(o.get("parallelism", "8")),
-            int(o.get("max_split_bytes", str(_MAX_SPLIT))),
-            int(o.get("open_cost_bytes", str(_OPEN_COST))),
-        )
-
-    def read(self, partition):
-        strict = _bool(self.options, "strict")
-        for name, path, start, end in (partition.ranges if partition is not None else []):
-            yield from read_range(name, path, start, end, strict=strict)
+def _first_line_start(f, start: int) -> int:
+    """Offset of the first line that begins at or after ``start``."""
+    if start == 0:
+        return 0
+    f.seek(start - 1)
+    pos = start - 1
+    while True:
+        chunk = f.read(64 * 1024)
+        if not chunk:
+            return pos
+        i = chunk.find(b"\n")
+        if i >= 0:
+            return pos + i + 1
+        pos += len(chunk)
 
 
-class FileLinesSource(DataSource):
-    """``spark.read.format("tidyflow_lines").option("path", dir).load()``."""
+def _lines(first_index: int, starts, parts: list[bytes], strict: bool) -> list:
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
-    @classmethod
-    def name(cls):
-        return "tidyflow_lines"
+    try:
+        text = pa.array(parts, type=pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        text = pa.array([p.decode("utf-8", "strict" if strict else "replace") for p in parts], type=pa.string())
+    text = pc.replace_substring_regex(text, pattern="\r$", replacement="")
+    return [pa.array(np.arange(first_index, first_index + len(parts), dtype=np.int64)), pa.array(np.asarray(starts, dtype=np.int64)), text]
 
-    def schema(self):
-        return LINES_SCHEMA
 
-    def reader(self, schema):
-        return LinesReader(self.options)
+def is_first_line() -> Column:
+    return F.col("line_offset") == 0
 
 
-# Ship this module's code to Python workers by value, so executors need no
-# installed copy of the package to run these sources.
+# Tasks get this module's code by value, so executors need no installed copy of the package to read files.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def register(spark) -> None:
-    """Register both sources with ``spark`` (idempotent)."""
-    spark.dataSource.register(FileListingSource)
-    spark.dataSource.register(FileLinesSource)
-
-
-def _options(spark, suffix, pattern, skip_hidden, first_only=False):
-    return {
-        "first_only": str(bool(first_only)).lower(),
-        "suffix": suffix or "",
-        "pattern": pattern or "",
-        "skip_hidden": str(bool(skip_hidden)).lower(),
-        "parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-
-
-def file_listing(spark, directory: str, suffix: str = "", pattern: str = "", skip_hidden: bool = False):
-    """DataFrame of the files directly in ``directory`` (see module docs)."""
-    register(spark)
-    return (
-        spark.read.format("tidyflow_listing")
-        .options(path=directory, **_options(spark, suffix, pattern, skip_hidden))
-        .load()
-    )
-
-
-def file_lines(spark, directory: str, suffix: str = "", pattern: str = "", skip_hidden: bool = False,
-               first_only: bool = False, max_split_bytes: int | None = None, names=None,
-               strict: bool = False):
-    """DataFrame of every line (or with ``first_only`` the first line) of the files in ``directory``.
-
-    ``max_split_bytes`` caps the byte range one task reads (default 128 MiB);
-    ``names`` restricts the read to those file names; ``strict`` fails the
-    read on text that is not valid UTF-8 instead of replacing it.
-    """
-    register(spark)
-    opts = _options(spark, suffix, pattern, skip_hidden, first_only)
-    opts["strict"] = str(bool(strict)).lower()
-    if names is not None:
-        opts["names"] = json.dumps(list(names))
-    if max_split_bytes:
-        opts.update(max_split_bytes=str(max_split_bytes), open_cost_bytes="1")
-    return spark.read.format("tidyflow_lines").options(path=directory, **opts).load()

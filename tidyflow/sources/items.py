@@ -35,10 +35,14 @@ def parse_item_lines(lines: DataFrame, is_first: Column | None = None) -> DataFr
     ``lines`` needs ``source_file`` and ``line``; ``is_first`` marks each
     file's first line (default: ``line_offset == 0``). Returns every input
     column plus ``id``, ``name``, ``value`` (double) and ``bad``: the line has
-    other than three fields, or a non-empty value that is not a number.
+    other than three fields, or a non-empty value that is not a number. Rows
+    that have an ``error`` instead of a line stay, without fields.
     """
-    first = F.col("line_offset") == 0 if is_first is None else is_first
-    parsed = lines.filter(~first & (F.col("line") != "")).select(
+    first = files.is_first_line() if is_first is None else is_first
+    data = ~first & (F.col("line") != "")
+    if "error" in lines.columns:
+        data = data | F.col("error").isNotNull()
+    parsed = lines.filter(data).select(
         "*", F.from_csv(F.col("line"), _FIELDS, _PARSE_OPTIONS).alias("_f")
     )
     raw_value = F.col("_f.value")

@@ -1,6 +1,7 @@
 """Structured Streaming sources, sinks and jobs."""
 
-from tidyflow.streaming.jobs import stream_clean, stream_enrich, stream_lines_to, stream_null_profile
+from tidyflow.streaming.jobs import stream_clean, stream_lines_to, stream_null_profile
+from tidyflow.streaming.landed import announce_files, enrich_stream, hourly_value, hourly_value_stream, landed_files
 from tidyflow.streaming.lines import (
     stream_csv_source,
     stream_progress,
@@ -10,9 +11,13 @@ from tidyflow.streaming.lines import (
 )
 
 __all__ = [
+    "announce_files",
+    "enrich_stream",
+    "hourly_value",
+    "hourly_value_stream",
+    "landed_files",
     "stream_clean",
     "stream_csv_source",
-    "stream_enrich",
     "stream_lines_to",
     "stream_null_profile",
     "stream_progress",
