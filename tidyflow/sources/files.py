@@ -53,6 +53,16 @@ def write_marker(spark: SparkSession, path: str) -> None:
     store.createNewFile(there)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small new file."""
+    there, store = hadoop_path(spark, path)
+    out = store.create(there)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
 def open_store(address: str):
     """The pyarrow file system of a full address, and the path in it."""
     from pyarrow import fs

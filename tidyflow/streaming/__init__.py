@@ -4,23 +4,24 @@ from tidyflow.streaming.jobs import stream_clean, stream_lines_to, stream_null_p
 from tidyflow.streaming.landed import announce_files, enrich_stream, hourly_value, hourly_value_stream, landed_files
 from tidyflow.streaming.lines import (
     stream_csv_source,
-    stream_progress,
     stream_table_query,
     stream_table_sink,
     stream_text_source,
 )
+from tidyflow.streaming.progress import ProgressRecorder, recorded_progress
 
 __all__ = [
+    "ProgressRecorder",
     "announce_files",
     "enrich_stream",
     "hourly_value",
     "hourly_value_stream",
     "landed_files",
+    "recorded_progress",
     "stream_clean",
     "stream_csv_source",
     "stream_lines_to",
     "stream_null_profile",
-    "stream_progress",
     "stream_table_query",
     "stream_table_sink",
     "stream_text_source",
