@@ -39,12 +39,18 @@ def test_json_records_and_parse(spark):
     assert back.collect() == df.collect()
 
 
-def test_json_array_sink_shards_and_empty(spark, workdir):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    docs = json_io.json_array_sink(df, f"{workdir}/arr", rows_per_document=2).collect()
-    parsed = [o for d in docs for o in json.loads(d.doc)]
-    assert len(parsed) == len(ROWS) and all(isinstance(json.loads(d.doc), list) for d in docs)
+def test_json_arrays_in_one_folder_and_empty(spark, workdir):
+    df = spark.createDataFrame(ROWS * 50, SCHEMA)
+    assert json_io.json_array_sink(df, f"{workdir}/arr", documents=3) == len(ROWS) * 50
+    texts = [open(f"{workdir}/arr/{f}", encoding="utf-8", newline="").read() for f in os.listdir(f"{workdir}/arr") if f.startswith("part")]
+    parsed = [json.loads(t) for t in texts]
+    assert len(texts) == 3 and all(isinstance(d, list) for d in parsed) and sum(map(len, parsed)) == len(ROWS) * 50
     assert sorted(json_io.read_json_documents(spark, f"{workdir}/arr", SCHEMA).collect(), key=str) == \
         sorted(df.collect(), key=str)
-    empty = json_io.json_array_sink(spark.createDataFrame([], SCHEMA), f"{workdir}/none").collect()
-    assert [d.doc.strip() for d in empty] == ["[]"]
+    assert json_io.json_array_sink(spark.createDataFrame([], SCHEMA), f"{workdir}/none") == 0
+    assert [r.value.strip() for r in spark.read.text(f"{workdir}/none", wholetext=True).collect()] == ["[]"]
+
+
+def test_json_lines_are_counted(spark, workdir):
+    assert json_io.json_lines_sink(spark.createDataFrame(ROWS, SCHEMA), f"{workdir}/lines") == len(ROWS)
+    assert json_io.json_lines_sink(spark.createDataFrame([], SCHEMA), f"{workdir}/none") == 0

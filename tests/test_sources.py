@@ -1,13 +1,16 @@
 """CSV readers and the landing-directory sources on small hand-made files."""
 
 import os
+import random
 
 import pytest
 from conftest import write
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from tidyflow.sources import csv as csv_src
 from tidyflow.sources import files, items
+from tidyflow.sources.records import read_records
 
 
 def test_csv_scan_typed_binds_by_position(spark, workdir):
@@ -95,3 +98,20 @@ def test_errors_are_rows_of_their_range(spark, workdir):
     missing = spark.createDataFrame([("gone.csv", f"file:{workdir}/gone.csv", None)], listed.schema)
     found = files.read_lines(listed.union(missing), range_bytes=50, errors=True).where("error IS NOT NULL").groupBy("source_file").count()
     assert {tuple(r) for r in found.collect()} == {("bad.csv", 1), ("gone.csv", 1)}
+
+
+def test_large_files_with_line_breaks_in_cells_are_split(spark, workdir):
+    rng = random.Random(1)
+    cells = ["x", "", '"a,b"', '"two\r\nlines"', '"say ""hi"""', '""', '""""', '"\n\n"', '5" pipe', "é 🙂", '"a"",\n""b"', "  ", '",\n"', '""","""']
+    for name in ("a", "b"):
+        rows = [",".join(rng.choice(cells) for _ in range(3)) for _ in range(400)]
+        write(f"{workdir}/in/{name}.csv", "p,`q r,s.t\n" + rng.choice(["\n", "\r\n"]).join(rows))
+    whole = csv_src.csv_scan_strings(spark, f"{workdir}/in", keep_empty=True)
+    want = sorted(map(str, whole.collect()))
+    listed = files.file_listing(spark, f"{workdir}/in")
+    for size in (1, 7, 64, 1000, 1 << 24):
+        records = read_records(listed.select("path", "n_bytes"), range_bytes=size).where("record_offset > 0 AND trim(record) <> ''")
+        parsed = records.select(F.from_csv("record", "a string, b string, c string", {**csv_src.CSV_QUOTING, **csv_src.DISTINCT_EMPTY, "multiLine": "true"}).alias("r"))
+        assert sorted(map(str, parsed.select("r.*").toDF(*whole.columns).collect())) == want, size
+    split = csv_src.csv_scan_strings(spark, f"{workdir}/in", keep_empty=True, split=True)
+    assert split.columns == whole.columns and sorted(map(str, split.collect())) == want

@@ -29,9 +29,10 @@ def schema_string(df: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in df.schema.fields)
 
 
-def table_summary(df: DataFrame) -> DataFrame:
-    """One row: ``n_rows``, ``n_cols`` and the schema string."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
+def table_summary(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """One row: ``n_rows``, ``n_cols`` and the schema string. Rows are counted unless ``n_rows`` is known."""
+    counted = df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")) if n_rows is None else df.sparkSession.createDataFrame([(n_rows,)], "n_rows bigint")
+    return counted.select(
         "n_rows",
         F.lit(len(df.columns)).cast("int").alias("n_cols"),
         F.lit(schema_string(df)).alias("schema"),

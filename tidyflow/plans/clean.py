@@ -21,14 +21,14 @@ class CleanResult:
 
 
 def clean_csv(spark: SparkSession, path: str, int_col: str = "age", unit: str = " yrs",
-              lo: int = 18, hi: int = 65) -> CleanResult:
-    """Read a dirty CSV as text and run the Clean job on it.
+              lo: int = 18, hi: int = 65, split: bool = False) -> CleanResult:
+    """Read a dirty CSV as text and run the Clean job on it; ``split`` reads large files with many tasks.
 
     Plan: one scan, one projection chain, and one shuffle for the
     deduplication (a partial aggregate runs before it, so repeated rows are
     merged inside each task first).
     """
-    raw = csv_scan_strings(spark, path)
+    raw = csv_scan_strings(spark, path, split=split)
     normalized = clean.normalized_records(raw)
     return CleanResult(
         rows=clean.clean_records(raw, int_col, unit, lo, hi),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.operators.clean import quoted
@@ -28,31 +31,54 @@ def json_parse_records(df: DataFrame, col: str, schema) -> DataFrame:
     return df.select(F.from_json(quoted(col), schema).alias("_r")).select("_r.*")
 
 
-def json_lines_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with JSON Lines, one object per row, in parallel."""
-    df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+def json_lines_sink(df: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with JSON Lines, one object per row, in parallel; return the number of rows."""
+    return _write_counted(df, lambda rows: rows.write.mode("overwrite").option("ignoreNullFields", "true").json(path))
 
 
-def json_array_sink(df: DataFrame, path: str, rows_per_document: int = 1 << 14) -> DataFrame:
-    """Write ``df`` as JSON array documents under ``path``; return them as ``(shard, doc)``.
+def json_array_sink(df: DataFrame, path: str, documents: int | None = None) -> int:
+    """Overwrite ``path`` with JSON array documents, one for each partition; return the number of rows.
 
-    Each document holds up to ``rows_per_document`` rows (rounded up to a
-    power of two) that one task read one after another, so its size is bounded
-    however many rows there are or repeat. An empty input still writes one
-    document, ``[]``.
+    A task writes its rows one after another, so no document is ever held as a
+    whole. ``documents`` deals the rows to so many partitions first. An empty
+    input still writes one document, ``[]``.
     """
-    spark = df.sparkSession
     if df.isEmpty():
-        docs = spark.createDataFrame([(0, "[]")], "shard bigint, doc string")
-    else:
-        shard = F.shiftright(F.monotonically_increasing_id(), (rows_per_document - 1).bit_length())
-        docs = (
-            df.select(shard.alias("shard"), F.to_json(F.struct(*[quoted(c) for c in df.columns])).alias("obj"))
-            .groupBy("shard")
-            .agg(F.concat(F.lit("[\n  "), F.array_join(F.collect_list("obj"), ",\n  "), F.lit("\n]")).alias("doc"))
-        )
-    docs.write.mode("overwrite").partitionBy("shard").text(path)
-    return spark.read.text(path, wholetext=True).select(F.col("shard").cast("bigint"), F.col("value").alias("doc"))
+        df.sparkSession.createDataFrame([("[]",)], "line string").coalesce(1).write.mode("overwrite").text(path)
+        return 0
+    dealt = df if documents is None else df.repartition(documents)
+
+    def write(rows: DataFrame) -> None:
+        objects = rows.select(F.to_json(F.struct(*[quoted(c) for c in rows.columns])).alias("line"))
+        objects.mapInArrow(_array_lines, "line string").write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+
+    return _write_counted(dealt, write)
+
+
+def _array_lines(batches):
+    """The lines of one array document with an object from each row."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    yield pa.RecordBatch.from_arrays([pa.array(["["])], ["line"])
+    begun = False
+    for batch in batches:
+        lines = pc.binary_join_element_wise(pa.scalar(","), batch["line"], "")
+        if not begun and len(batch):
+            lines, begun = pa.concat_arrays([batch["line"][:1], lines[1:]]), True
+        yield pa.RecordBatch.from_arrays([lines], ["line"])
+    yield pa.RecordBatch.from_arrays([pa.array(["]"])], ["line"])
+
+
+# Tasks get this module's code by value, so executors need no installed copy of the package to write arrays.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _write_counted(df: DataFrame, write) -> int:
+    """Write ``df`` and return how many rows it had, counted on their way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return seen.get["n"]
 
 
 def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:

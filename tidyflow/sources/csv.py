@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 from tidyflow.functions.numbers import is_number, lenient_int, strict_double
 from tidyflow.operators.clean import quoted
 from tidyflow.sources import files
+from tidyflow.sources.records import read_records
 
 CSV_QUOTING = {"quote": '"', "escape": '"'}
 
@@ -30,17 +31,25 @@ def _as_struct(schema) -> StructType:
 
 
 def csv_scan_strings(spark: SparkSession, path, multi_line: bool = True,
-                     keep_empty: bool = False) -> DataFrame:
+                     keep_empty: bool = False, split: bool = False) -> DataFrame:
     """Read CSV with a header, every column as text, exactly as written.
 
-    ``multi_line`` lets quoted cells hold line breaks; each file is then read
-    by one task, so large inputs should arrive as many files. Empty cells
-    read as NULL unless ``keep_empty`` keeps quoted ``""`` as empty strings.
+    ``multi_line`` lets quoted cells hold line breaks. Spark then reads each
+    file with one task, which suits many files; ``split`` reads large files with
+    many tasks (see :mod:`tidyflow.sources.records`), at the cost of reading
+    them twice. Empty cells read as NULL unless ``keep_empty`` keeps quoted
+    ``""`` as empty strings.
     """
     opts = dict(CSV_QUOTING, header="true", multiLine=str(multi_line).lower())
     if keep_empty:
         opts.update(DISTINCT_EMPTY)
-    return spark.read.options(**opts).csv(path)
+    rows = spark.read.options(**opts).csv(path)
+    if not split:
+        return rows
+    found = spark.read.format("binaryFile").load(path).select(F.col("path"), F.col("length").alias("n_bytes"))
+    records = read_records(found).where((F.col("record_offset") > 0) & (F.trim("record") != ""))
+    fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in rows.columns)
+    return records.select(F.from_csv("record", fields, {k: v for k, v in opts.items() if k != "header"}).alias("row")).select("row.*")
 
 
 def _convert(c, dtype):
