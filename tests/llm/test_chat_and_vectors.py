@@ -1,5 +1,8 @@
 """Speaker rotation and vector search. The conversations are made up for the tests."""
 
+import collections
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -36,6 +39,35 @@ def test_opening_system_turns_head_every_part(spark):
     assert [[r.text[t.start : t.end] for t in r.targets] for r in (rows["al", 2], rows["bo", 1], rows["bo", 2])] == [["Bye<|im_end|>"], ["Yo<|im_end|>"], []]
 
 
+def _render(turns, speaker):
+    """One rendering written out turn by turn, with the spans that the speaker says."""
+    text, targets = "", []
+    for _, _, role, said in turns:
+        head = "assistant" if role == speaker else "system" if role == "system" else f"user name={role}"
+        text += f"<|im_start|>{head}\n"
+        end = len(text) + len(said) + len("<|im_end|>")
+        targets += [(len(text), end)] * (role == speaker)
+        text = f"{text}{said}<|im_end|>\n"
+    return text, targets
+
+
+def test_parts_join_into_the_whole_rendering(spark):
+    rng = random.Random(8)
+    said = collections.defaultdict(list)
+    for conv in range(30):
+        for turn in range(rng.choice([1, 4, 30])):
+            number = None if conv % 3 == 0 else rng.randint(0, 9)  # repeated and missing numbers
+            said[conv].append((number is None, number or 0, "system" if turn < 3 or rng.random() < 0.1 else rng.choice(["al", "bo"]), rng.choice(["Hé 🙂", "", "x" * 40])))
+    rows = [(c, None if t[0] else t[1], t[2], t[3]) for c, own in said.items() for t in own]
+    frame = spark.createDataFrame(rows + [(None, 1, "al", "no conversation id")], TURNS).repartition(3)
+    for part_turns in (4, 512):
+        joined = collections.defaultdict(lambda: ("", []))
+        for r in chat.rotate_speakers(frame, part_turns=part_turns).where("conv_id IS NOT NULL").orderBy("conv_id", "speaker", "part").collect():
+            text, targets = joined[r.conv_id, r.speaker]
+            joined[r.conv_id, r.speaker] = (text + r.text[r.own_start :], targets + [(t.start - r.own_start + len(text), t.end - r.own_start + len(text)) for t in r.targets])
+        assert joined == {(c, speaker): _render(sorted(own), speaker) for c, own in said.items() for speaker in {t[2] for t in own} - {"system"}}
+
+
 def test_matches_equal_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "_TREE", 300)
     monkeypatch.setattr(similar_vectors, "_QUERIES", 7)
