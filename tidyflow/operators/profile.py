@@ -102,3 +102,18 @@ def conflicts(df: DataFrame, key: str) -> DataFrame:
     differing = F.array_compact(F.array(*[F.when(test, F.lit(c)) for c, test in differs.items()]))
     rows = df.where(quoted(key).isNotNull()).distinct().groupBy(key)
     return rows.agg(F.count("*").alias("n_records"), differing.alias("differing")).where("n_records > 1")
+
+
+def merged_records(df: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key`` with the value that its records agree on in every other column.
+
+    NULLs are passed over, so a gap in one record is filled from another. A
+    column with several different values is NULL and named in ``disputed``.
+    Rows without a key are left out.
+    """
+    others = [c for c in df.columns if c != key]
+    ends = df.where(quoted(key).isNotNull()).groupBy(quoted(key).alias(key)).agg(
+        *[end(quoted(c)).alias(f"{name}_{i}") for i, c in enumerate(others) for name, end in (("least", F.min), ("most", F.max))])
+    agreed = [F.when(F.col(f"least_{i}") == F.col(f"most_{i}"), F.col(f"least_{i}")).alias(c) for i, c in enumerate(others)]
+    disputed = F.array_compact(F.array(*[F.when(F.col(f"least_{i}") != F.col(f"most_{i}"), F.lit(c)) for i, c in enumerate(others)]))
+    return ends.select(quoted(key), *agreed, disputed.alias("disputed"))

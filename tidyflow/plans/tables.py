@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.operators import clean, enrich, profile
-from tidyflow.plans import calendar, sales
+from tidyflow.plans import calendar, changes, sales
 from tidyflow.sinks import json as json_io
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
@@ -88,6 +88,21 @@ def conflicting_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.conflicts(clean.clean_records(drivers(spark, data_dir)), "driver_id")
 
 
+def driver_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each driver, merged from all of the driver's cleaned records."""
+    return profile.merged_records(clean.clean_records(drivers(spark, data_dir)), "driver_id")
+
+
+def ingest_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long landed files waited for the run that took them."""
+    return calendar.ingest_waits(load(spark, data_dir, "landing_files"), load(spark, data_dir, "ingest_runs"))
+
+
+def file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows that each landed file added or removed."""
+    return changes.landed_file_changes(load(spark, data_dir, "landed_blobs"))
+
+
 def item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of time in which an item kept its price."""
     return calendar.price_history(load(spark, data_dir, "landing_files"), load(spark, data_dir, "file_lines"))

@@ -1,7 +1,15 @@
 """Structured Streaming sources, sinks and jobs."""
 
 from tidyflow.streaming.jobs import stream_clean, stream_lines_to, stream_null_profile
-from tidyflow.streaming.landed import announce_files, enrich_stream, hourly_value, hourly_value_stream, landed_files
+from tidyflow.streaming.landed import (
+    announce_files,
+    current_prices,
+    enrich_stream,
+    hourly_value,
+    hourly_value_stream,
+    landed_files,
+    price_stream,
+)
 from tidyflow.streaming.lines import (
     stream_csv_source,
     stream_table_query,
@@ -13,10 +21,12 @@ from tidyflow.streaming.progress import ProgressRecorder, recorded_progress
 __all__ = [
     "ProgressRecorder",
     "announce_files",
+    "current_prices",
     "enrich_stream",
     "hourly_value",
     "hourly_value_stream",
     "landed_files",
+    "price_stream",
     "recorded_progress",
     "stream_clean",
     "stream_csv_source",
