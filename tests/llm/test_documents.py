@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidyflow.llm import decontaminate, lexicon, line_dedup, passages, quality, secrets, simhash, storage, token_files
+from tidyflow.llm import decontaminate, lexicon, line_dedup, passages, quality, secrets, simhash, storage, token_files, words
 from tidyflow.llm.queries import tokenizer_json
 
 SCHEMA = "doc_id bigint, text string, row string, grade int, kept_id bigint"
@@ -225,3 +225,16 @@ def test_classifier_without_ratings_or_documents(spark, documents, empty):
     graded = quality.grade_documents(documents, model, 2)
     assert graded.columns == [*documents.columns, "expected_grade", "tail_probability"]
     assert {round(r.expected_grade, 6) for r in graded.collect()} == {1.0} and quality.grade_documents(empty, model, 1).count() == 0
+
+
+def test_encoder_remembers_a_bounded_number_of_ids(monkeypatch):
+    monkeypatch.setattr(words, "_MOST_IDS", 50_000)
+    monkeypatch.setattr(words, "_SLICE_BYTES", 20_000)
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    encoder, library = words.WordEncoder(tokenizer), Tokenizer.from_str(tokenizer)
+    texts = [f"def f{i}():\n    if x:\n        return  {i}\n" * 20 for i in range(600)]
+    for start in range(0, len(texts), 60):
+        part = texts[start : start + 60]
+        ids, ends = encoder.encode(pa.array(part))
+        assert len(encoder.ids) <= 50_000 + 20_000
+        assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [e.ids for e in library.encode_batch(part, add_special_tokens=False)]

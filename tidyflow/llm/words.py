@@ -23,8 +23,10 @@ from xxhash import xxh3_64_intdigest
 #: A space beside other white space, where a cut before it would change the ids.
 _SPACE = r"[\pZ\s\x{1c}-\x{1f}\x{85}]"
 _UNCUT = f"  |{_SPACE} ({_SPACE}|$)"
-#: Words that a task remembers, and bytes of text that it encodes at once.
-_MOST_WORDS, _SLICE_BYTES = 3 << 19, 4 << 20
+#: Words and ids that a task remembers at most before the next slice, and bytes of text that it encodes at once.
+_MOST_WORDS, _MOST_IDS, _SLICE_BYTES = 3 << 19, 8 << 20, 4 << 20
+#: Characters of the longest word whose ids the library's answers are kept for.
+_SHORT = 64
 #: Letters that every Unicode version knows, then signs.
 _PLAIN = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: Byte-level models spell each byte as a printable character: those that have none, from U+0100 on.
@@ -71,7 +73,7 @@ class WordEncoder:
         return np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)]), np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > _MOST_WORDS:
+        if len(self.known) > _MOST_WORDS or len(self.ids) > _MOST_IDS:  # texts that are encoded whole have many ids each
             self._forget()
         whole = pc.match_substring_regex(texts, _UNCUT) if self.byte_level else pa.array(np.full(len(texts), not self.drops_spaces))
         words = split_words(pc.if_else(whole, "", texts))
@@ -127,7 +129,7 @@ class WordEncoder:
                 own = [token.id for token in self.tokenizer.model.tokenize(spelt)]
                 own += self._library(plain[2]) if plain[2] else []
             else:
-                own = self._library(word)
+                own = self._library(word) if len(word) <= _SHORT else self.tokenizer.encode(word, add_special_tokens=False).ids
             ids.extend(own)
             sizes[i] = len(own)
         return np.array(ids, np.int32), sizes
