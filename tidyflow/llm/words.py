@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 _SPACE = r"[\pZ\s\x{1c}-\x{1f}\x{85}]"
 _UNCUT = f"  |{_SPACE} ({_SPACE}|$)"
 #: Words and ids that a task remembers at most before the next slice, and bytes of text that it encodes at once.
-_MOST_WORDS, _MOST_IDS, _SLICE_BYTES = 3 << 19, 8 << 20, 4 << 20
+_MOST_WORDS, _MOST_IDS, _SLICE_BYTES = 3 << 19, 16 << 20, 4 << 20
 #: Characters of the longest word whose ids the library's answers are kept for.
 _SHORT = 64
 #: Letters that every Unicode version knows, then signs.
