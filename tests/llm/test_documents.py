@@ -1,7 +1,6 @@
 """Corpus operators against brute-force versions. All texts, keys and passwords here are made up for the tests."""
 
 import collections
-import hashlib
 import itertools
 import math
 import os
