@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyflow.operators import clean, enrich, profile
 from tidyflow.plans import calendar, changes, sales

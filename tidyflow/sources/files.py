@@ -12,7 +12,6 @@ Paths may be in any store that Spark and pyarrow both reach, such as ``file:/``,
 
 from __future__ import annotations
 
-import fnmatch
 import sys
 from collections.abc import Iterator
 
