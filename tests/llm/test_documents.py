@@ -63,9 +63,10 @@ def test_lines_of_null_ids_and_repeated_rows(spark):
         (7, "A LINE of text"), (7, "A LINE of text"), (9, ""), (None, "b")]
 
 
-@pytest.mark.parametrize("chunk", [3_000, 12 << 20])
-def test_repeated_passages_go_everywhere(documents, empty, texts, monkeypatch, chunk):
+@pytest.mark.parametrize("chunk, pieces", [(3_000, 4_096), (12 << 20, 4_096), (3_000, 9)])
+def test_repeated_passages_go_everywhere(documents, empty, texts, monkeypatch, chunk, pieces):
     monkeypatch.setattr(passages, "_CHUNK_BYTES", chunk)
+    monkeypatch.setattr(passages, "_MOST_PIECES", pieces)
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     seen = collections.Counter(tuple(w[k : k + 10]) for w in words.values() for k in range(len(w) - 9))
     want = {}
@@ -78,6 +79,16 @@ def test_repeated_passages_go_everywhere(documents, empty, texts, monkeypatch, c
     assert passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_windows_that_agree_in_half_of_their_hash_are_told_apart():
+    rng = np.random.default_rng(2)
+    hashes = np.zeros(2_000, passages._HASH)
+    hashes["high"], hashes["low"] = rng.integers(0, 5, 2_000), rng.integers(0, 300, 2_000)
+    distinct, repeated, places = passages._distinct(hashes)
+    counts = collections.Counter(hashes.tolist())
+    assert distinct.tolist() == sorted(counts) and repeated.tolist() == [counts[h] > 1 for h in sorted(counts)]
+    assert distinct[places].tolist() == hashes.tolist()
+
+
 def test_fingerprints_and_groups(documents, empty, texts):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
