@@ -105,8 +105,8 @@ def test_fingerprints_and_groups(documents, empty, texts):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
-@pytest.mark.parametrize("block", [1 << 15, 16])
-def test_linked_fingerprints_reach_each_other(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, equal_segments", [(1 << 15, 1), (16, 1), (16, 2)])
+def test_linked_fingerprints_reach_each_other(spark, monkeypatch, block, equal_segments):
     monkeypatch.setattr(simhash, "_BLOCK", block)
     rng = random.Random(3)
     marks = list({centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 5))) for centre in [rng.getrandbits(63) for _ in range(12)] for _ in range(60)})
@@ -114,7 +114,7 @@ def test_linked_fingerprints_reach_each_other(spark, monkeypatch, block):
     label = np.arange(len(marks))
     for _ in marks:
         label = np.array([label[row].min() for row in near])
-    links = simhash.link_fingerprints(spark.createDataFrame([(m,) for m in marks], "fingerprint bigint"), 4)
+    links = simhash.link_fingerprints(spark.createDataFrame([(m,) for m in marks], "fingerprint bigint"), 4, equal_segments)
     root = {r.node: r.root for r in simhash.connected_components(links).collect()}
     groups = lambda names: sorted(sorted(m for m, n in zip(marks, names) if n == one) for one in set(names))
     assert groups([root.get(m, m) for m in marks]) == groups(label.tolist())
@@ -139,6 +139,15 @@ def test_masks_meet_every_13_words_with_two_replaced():
     assert all(hit({a, b}) for a in range(13) for b in range(13))
 
 
+@pytest.mark.parametrize("min_words, min_equal, size", [(13, 0.7, 13), (13, 0.7, 15), (20, 0.8, 20)])
+def test_every_allowed_replacement_is_found_with_other_settings(min_words, min_equal, size):
+    item = [f"w{i}" for i in range(size)]
+    index = decontaminate.SeedIndex.of([7], [" ".join(item)], min_words, min_equal)
+    changed = list(itertools.combinations(range(min_words), min_words - math.ceil(min_equal * min_words)))
+    found = index.search(pa.array([" ".join("other" if i in c else w for i, w in enumerate(item[:min_words])) for c in changed]))
+    assert [len(own) for own in found.to_pylist()] == [1] * len(changed)
+
+
 @pytest.mark.parametrize("size", range(1, 13))
 def test_short_items_are_found_with_every_allowed_replacement(size):
     item = [f"w{i}" for i in range(size)]
@@ -159,8 +168,11 @@ def test_items_in_scripts_without_spaces_are_found():
 def test_one_row_stays_of_each_group_with_repeated_or_null_ids(spark):
     a, b, c, d = ("one two three four five", "six seven eight nine ten", "red green blue black white", "salt pepper sugar flour rice")
     rows = [(1, a), (1, a), (None, a), (1, b), (2, c), (3, c), (None, d), (None, d)]
-    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = simhash.keep_one_per_group(frame).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, a), (1, b), (2, c), (None, d)]
+    more = simhash.keep_one_per_group(frame.selectExpr("*", "'x' AS _fingerprint", "1 AS fingerprint", "2 AS kept_id"))
+    assert sorted(map(tuple, more.collect()), key=str) == [(*row, "x", 1, 2) for row in [(1, a), (1, b), (2, c), (None, d)]]
 
 
 def test_secrets_are_scanned_once_for_each_content(spark, empty):
@@ -194,7 +206,7 @@ def test_lexicon_finds_its_words_only():
     assert len(own.final) == 6  # "tap" and "top" share their endings
 
 
-def test_token_files_round_trip(spark, documents, empty, texts):
+def test_token_files_round_trip(spark, documents, empty, texts, monkeypatch):
     model, path = tokenizer_json("byte_bpe_50k.json"), storage.shared_folder(spark, "tokens")
     library = Tokenizer.from_str(model)
     token_files.write_token_files(documents, model, path)
@@ -206,6 +218,9 @@ def test_token_files_round_trip(spark, documents, empty, texts):
     flat = [i for x in ids.values() for i in x]
     first = token_files.TokenFile(np.memmap(os.path.join(folder, min(n for n in os.listdir(folder) if n.startswith("part"))), np.uint8, "r"))
     assert first.ids(5, first.n_ids - 3).tolist() == flat[5 : first.n_ids - 3]
+    monkeypatch.setattr(token_files, "_FILE_BYTES", 4_000)  # more files than Spark would make
+    token_files.write_token_files(documents, model, path + "-small")
+    assert {tuple(r) for r in token_files.read_token_files(spark, path + "-small").collect()} == {(i, starts[i], len(x), crc(x)) for i, x in ids.items()}
     token_files.write_token_files(empty, model, path + "-empty")
     assert token_files.read_token_files(spark, path + "-empty").count() == 0
 

@@ -41,7 +41,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, min_words: in
     whole shorter item) in which at least ``min_equal`` of the words are equal,
     case and punctuation aside. Items of fewer than 8 words must be there word
     for word. Positions count words; in scripts without spaces every letter is
-    one. Null texts hold nothing.
+    one. Null texts hold nothing. Repeated documents are reported each, repeated
+    items once.
     """
     rows = documents.select("doc_id", _overlaps(documents, benchmark, min_words, min_equal).alias("found"))
     return rows.select("doc_id", F.inline("found"))
@@ -119,7 +120,9 @@ class SeedIndex:
         seeds, places, masks = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
         for kind in np.unique(kinds[kinds > 0]).tolist():
             size = min(min_words, kind)
-            own, span = (_MASKS, _SPAN) if size >= _COVERED else (short_masks(size, _replaceable(kind, min_words, min_equal)), size)
+            replaced = _replaceable(kind, min_words, min_equal)
+            # With fewer than 3 replaced words for every 13, some 13 words in a row have at most 2.
+            own, span = (_MASKS, _SPAN) if replaced < 3 * (size // _COVERED) else (short_masks(size, replaced), size)
             starts = np.flatnonzero((kind_of_word == kind) & (left >= span))
             seeds += [_seeds(words, mask)[starts] for mask in own]
             places += [starts] * len(own)

@@ -6,7 +6,8 @@ differ in a few bits. Candidates are found without comparing all pairs:
 1. The 64 bits are cut into one segment more than bits may differ. Linked
    fingerprints agree on at least one segment, so only fingerprints with an
    equal segment meet. Those with an oversized segment in common are dealt
-   into blocks, and every two blocks meet.
+   into blocks, and every two blocks meet. Very large tables have one segment
+   more and two must be equal, so that few fingerprints meet by chance.
 2. Fingerprints that meet are sorted by Gray rank, which puts similar bit
    patterns side by side, and grouped into a tree. A node holds the bits that
    all fingerprints below it share. Two nodes whose shared bits already differ
@@ -16,7 +17,7 @@ differ in a few bits. Candidates are found without comparing all pairs:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _SEED = 42
 _LANES = np.uint64(0x0101010101010101)
 #: Fingerprints in one block of an oversized group, children of a tree node, and node pairs handled at once.
 _BLOCK, _FANOUT, _PAIRS = 1 << 15, 8, 1 << 20
+#: From so many documents on, fingerprints meet only if two segments are equal.
+_MANY = 1 << 27
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -78,9 +81,10 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int = 4, max_bits: i
     if shared.isEmpty():
         return documents.join(kept, documents["doc_id"] == kept["kept_id"], "left_semi")
     alone = kept.join(shared.select(F.col("kept_id").alias("shared_id")), F.col("kept_id") == F.col("shared_id"), "left_anti").where("kept_id is not null")
-    marked = documents.withColumn("_fingerprint", _hashed(shingle_words)("text"))
-    same = marked["doc_id"].eqNullSafe(shared["kept_id"]) & (marked["_fingerprint"] == shared["kept_fingerprint"])
-    picked = marked.join(shared, same, "left_semi").dropDuplicates(["doc_id", "_fingerprint"]).drop("_fingerprint")
+    mark = "_".join(["fingerprint", *documents.columns])  # longer than any name in use
+    marked = documents.withColumn(mark, _hashed(shingle_words)("text"))
+    same = marked["doc_id"].eqNullSafe(shared["kept_id"]) & (marked[mark] == shared["kept_fingerprint"])
+    picked = marked.join(shared, same, "left_semi").dropDuplicates(["doc_id", mark]).drop(mark)
     return documents.join(alone, documents["doc_id"] == alone["kept_id"], "left_semi").union(picked)
 
 
@@ -93,21 +97,24 @@ def _rooted_fingerprints(documents: DataFrame, shingle_words: int, max_bits: int
     """(doc_id, fingerprint) per document, and (fingerprint, least, root): its smallest doc_id and what its group shares."""
     rows = documents.select("doc_id", _hashed(shingle_words)("text").alias("fingerprint")).checkpoint()
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits))
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits, 1 if rows.count() < _MANY else 2))
     return rows, distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
 
 
-def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+def link_fingerprints(fingerprints: DataFrame, max_bits: int, equal_segments: int = 1) -> DataFrame:
     """Links (a, b) that join all of the distinct ``fingerprint`` values within ``max_bits`` of each other.
 
     Links that follow from others are left out, so a group of near copies
     gives about as many links as it has fingerprints, not one for each pair.
+    Fingerprints meet if ``equal_segments`` of ``max_bits + equal_segments``
+    segments are equal. The result is the same for any number; more of them
+    give more keys, each shared by fewer fingerprints.
     """
-    cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    n = max_bits + equal_segments
+    masks = np.array([sum((1 << 64 * (i + 1) // n) - (1 << 64 * i // n) for i in picked) for picked in combinations(range(n), equal_segments)], np.uint64)
     segments = F.array(*(
-        F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << high - low) - 1 if high - low < 63 else -1)).alias("bits"))
-        for i, (low, high) in enumerate(zip(cuts, cuts[1:]))))
+        F.struct(F.lit(i).alias("segment"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits")) for i, mask in enumerate(masks.view(np.int64).tolist())))
     members = fingerprints.select("fingerprint", F.inline(segments))
     large = members.groupBy("segment", "bits").count().where(F.col("count") > 2 * _BLOCK)
     blocks = large.select("segment", "bits", F.ceil(F.col("count") / _BLOCK).cast("int").alias("blocks"))

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidyflow.llm.storage import shared_folder
+
 _PAGE, _FANOUT, _TREE = 128, 16, 1 << 16
 _QUERIES = 1 << 14
 _SLACK = 1 + 1e-9
@@ -36,7 +38,11 @@ def most_similar(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     component x counts as floor(scale * x), and a score is an exact integer.
     Rows with a null id, a null vector or a component that is null or not
     finite take no part. All vectors must have the same length, and sums of
-    squares must stay below 2**53. A row never matches rows with its own id.
+    squares must stay below 2**53. A row never matches rows with its own id;
+    repeated rows are one query, but each of them can be a match.
+
+    Queries meet all vectors one block after another. Each block's matches are
+    written to the shared folder, so that only one block is ever held.
     """
     number = F.transform("embedding", lambda x: x.cast("double"))
     odd = F.exists(number, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -45,12 +51,15 @@ def most_similar(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
                          F.coalesce(is_query, F.lit(False)).alias("is_query"))
     queries = rows.where("is_query").select("vec_id", "vector").distinct()
     n_blocks = queries.count() // _QUERIES + 1
-    best = None
-    for i in range(n_blocks):  # each block of queries meets all vectors
+    spark, matches = vectors.sparkSession, "query_id bigint, vec_id bigint, score bigint"
+    folder = shared_folder(spark, "similar-vectors")
+    for i in range(n_blocks):
         block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == i).toArrow()
-        shared = vectors.sparkSession.sparkContext.broadcast((block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks())))
-        found = rows.select("vec_id", "vector").mapInArrow(lambda batches, shared=shared: _search(batches, *shared.value, k), "query_id bigint, vec_id bigint, score bigint")
-        best = found if best is None else best.union(found)
+        shared = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks())))
+        found = rows.select("vec_id", "vector").mapInArrow(lambda batches, shared=shared: _search(batches, *shared.value, k), matches)
+        found.write.mode("append").parquet(folder)
+        shared.destroy()
+    best = spark.read.schema(matches).parquet(folder)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -25,6 +25,8 @@ from tidyflow.llm.words import task_encoder
 
 #: Token ids in a block, and documents encoded at once.
 _BLOCK_IDS, _BATCH_ROWS = 1 << 18, 1 << 11
+#: Text that goes into one file, on average. A file is read as a single row, which must stay well below 2 GB.
+_FILE_BYTES = 256 << 20
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -32,10 +34,14 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     """Encode every whole text, append ``end_id`` and write the files into the new folder ``path``.
 
     A null text is an empty one. A null doc_id is stored as the largest bigint.
+    Repeated rows are stored as often as they occur.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(tokenizer_json)
+    n_files = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _FILE_BYTES + 1
+    least = [n_files] if n_files > int(spark.conf.get("spark.sql.shuffle.partitions")) else []  # else Spark's own number is enough
     rows = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows = rows.repartitionByRange(*least, "doc_id").sortWithinPartitions("doc_id", "text")
     blocks = rows.mapInArrow(lambda batches: _blocks(batches, shared.value, end_id), "block binary")
     blocks.select(F.col("block").cast("string")).write.text(path)  # as it is: the writer copies bytes
 
