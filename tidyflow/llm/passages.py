@@ -117,7 +117,12 @@ def _cuts(hashes: np.ndarray, first: int, n: int, of: int) -> list[int]:
 def _pieces(sender: int, hashes: np.ndarray, cuts: list[int], receivers: range) -> pa.Table:
     filled = [i for i in range(len(receivers)) if cuts[i] < cuts[i + 1]]
     return pa.table({"sender": pa.array([sender] * len(filled), pa.int64()), "receiver": pa.array([receivers[i] for i in filled], pa.int64()),
-                     "hashes": pa.array([hashes[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary())})
+                     "hashes": pa.array([_packed(hashes[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())})
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on: the high ones of sorted hashes repeat, so Spark's shuffle compresses them."""
+    return hashes.view(np.uint8).reshape(-1, _HASH.itemsize).T.tobytes()
 
 
 def _send(window: int, coarse: int, fine: int) -> Callable[[pa.Table], pa.Table]:
@@ -142,7 +147,8 @@ def _relay(coarse: int, fine: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _joined(sent: pa.Table) -> np.ndarray:
-    return np.concatenate([np.empty(0, _HASH), *(np.frombuffer(piece, _HASH) for piece in sent["hashes"].to_pylist())])
+    columns = (np.frombuffer(piece, np.uint8).reshape(_HASH.itemsize, -1) for piece in sent["hashes"].to_pylist())
+    return np.concatenate([np.empty((0, _HASH.itemsize), np.uint8), *(x.T for x in columns)]).view(_HASH).ravel()
 
 
 def _answer(sent: pa.Table) -> pa.Table:
