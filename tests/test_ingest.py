@@ -6,6 +6,7 @@ from conftest import write
 
 from tidyflow.operators.ordering import with_position
 from tidyflow.plans import ingest
+from tidyflow.sources import items
 
 
 def landing(root):
@@ -47,3 +48,10 @@ def test_ledger_log_keeps_the_last_outcome(spark, workdir):
     ingest.append_ledger(spark, ingest.file_ledger(spark, root, 0), log)
     got = {r.source_file: (r.n_rows, r.n_bad, r.ok) for r in ingest.current_ledger(spark, log).collect()}
     assert got == {"a.csv": (2, 0, True), "b.csv": (2, 0, True), "c.csv": (1, 0, True)}
+
+
+def test_item_rows_are_never_broadcast_for_the_shortness_of_their_file_list(spark, workdir):
+    write(f"{workdir}/a.csv", "id,name,value\n1,x,2\n")
+    rows = items.read_landed_items(spark, workdir)
+    plan = spark.range(10**12).selectExpr("cast(id as string) id").join(rows, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
