@@ -3,6 +3,8 @@
 import json
 import os
 
+import pyarrow as pa
+
 from tidyflow.sinks import csv as csv_io
 from tidyflow.sinks import json as json_io
 from tidyflow.sources import csv as csv_src
@@ -54,3 +56,12 @@ def test_json_arrays_in_one_folder_and_empty(spark, workdir):
 def test_json_lines_are_counted(spark, workdir):
     assert json_io.json_lines_sink(spark.createDataFrame(ROWS, SCHEMA), f"{workdir}/lines") == len(ROWS)
     assert json_io.json_lines_sink(spark.createDataFrame([], SCHEMA), f"{workdir}/none") == 0
+
+
+def test_json_documents_are_read_in_parts(workdir):
+    text = '[\n{"a": "x]},{\\"", "b": [1, 2]}\n, null,{"a":"\u00e9"}]'
+    with open(f"{workdir}/d.json", "w", encoding="utf-8") as f:
+        f.write(text)
+    for size in (1, 7, 1000):
+        parts = list(json_io._objects(iter([pa.RecordBatch.from_pydict({"path": [f"file:{workdir}/d.json"]})]), size))
+        assert [x for part in parts for x in part["json"].to_pylist()] == ['{"a": "x]},{\\"", "b": [1, 2]}', "null", '{"a":"\u00e9"}']

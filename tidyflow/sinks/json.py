@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.operators.clean import quoted
+from tidyflow.sources.files import open_store
 
 
 def json_records(df: DataFrame, keep=()) -> DataFrame:
@@ -70,10 +71,6 @@ def _array_lines(batches):
     yield pa.RecordBatch.from_arrays([pa.array(["]"])], ["line"])
 
 
-# Tasks get this module's code by value, so executors need no installed copy of the package to write arrays.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _write_counted(df: DataFrame, write) -> int:
     """Write ``df`` and return how many rows it had, counted on their way."""
     seen = Observation()
@@ -82,9 +79,45 @@ def _write_counted(df: DataFrame, write) -> int:
 
 
 def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows of every JSON array document under ``path``, parsed with ``schema``."""
-    docs = spark.read.text(path, wholetext=True)
-    return docs.select(F.explode(F.from_json("value", f"array<struct<{_ddl_struct(schema)}>>")).alias("r")).select("r.*")
+    """Rows of every JSON array document under ``path``, parsed with ``schema``.
+
+    A task reads its documents a little at a time, so their size doesn't matter.
+    """
+    docs = spark.read.format("binaryFile").load(path).select("path")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    objects = docs.repartition(tasks).mapInArrow(_objects, "json string")
+    return objects.select(F.from_json("json", f"struct<{_ddl_struct(schema)}>").alias("r")).select("r.*")
+
+
+def _objects(batches, chunk: int = 1024 * 1024):
+    """The text of each element of the array documents at ``path``."""
+    import codecs
+    import json
+    import re
+
+    import pyarrow as pa
+
+    decode, between = json.JSONDecoder().raw_decode, re.compile(r"[\s,\[\]]*")
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            store, name = open_store(path)
+            text, rest, size = codecs.getincrementaldecoder("utf-8-sig")("replace"), "", chunk
+            with store.open_input_stream(name) as f:
+                while data := f.read(size):
+                    rest += text.decode(data)
+                    found, at = [], between.match(rest).end()
+                    while at < len(rest):
+                        try:
+                            end = decode(rest, at)[1]
+                        except json.JSONDecodeError:
+                            break  # it goes on in the next part
+                        found.append(rest[at:end])
+                        at = between.match(rest, end).end()
+                    size = chunk if found else size * 2
+                    rest = rest[at:]
+                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["json"])
+            if rest:
+                raise ValueError(f"{path} is not a JSON array: {rest[:100]}")
 
 
 def _ddl_struct(schema) -> str:
@@ -92,3 +125,7 @@ def _ddl_struct(schema) -> str:
 
     st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     return ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in st.fields)
+
+
+# Tasks get this module's code by value, so executors need no installed copy of the package to write and read arrays.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
