@@ -29,10 +29,3 @@ def data_root():
 @pytest.fixture()
 def workdir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def write(path, text, mode="w"):
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, mode, encoding="utf-8", newline="") as f:
-        f.write(text)
-    return path

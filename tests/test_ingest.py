@@ -2,7 +2,7 @@
 
 import os
 
-from conftest import write
+from made_files import write
 
 from tidyflow.operators.ordering import with_position
 from tidyflow.plans import ingest

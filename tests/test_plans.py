@@ -1,6 +1,6 @@
 """Physical plans: the Clean job shuffles once and never calls into Python."""
 
-from conftest import write
+from made_files import write
 
 from tidyflow.plans import clean
 

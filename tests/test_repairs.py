@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import write
+from made_files import write
 from pyspark.sql import functions as F
 
 from tidyflow.functions import numbers

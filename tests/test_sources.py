@@ -4,7 +4,7 @@ import os
 import random
 
 import pytest
-from conftest import write
+from made_files import write
 from pyarrow import fs
 from pyspark.sql import functions as F
 
