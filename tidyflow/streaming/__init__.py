@@ -8,6 +8,7 @@ from tidyflow.streaming.landed import (
     hourly_value,
     hourly_value_stream,
     landed_files,
+    landed_lines,
     price_stream,
 )
 from tidyflow.streaming.lines import (
@@ -26,6 +27,7 @@ __all__ = [
     "hourly_value",
     "hourly_value_stream",
     "landed_files",
+    "landed_lines",
     "price_stream",
     "recorded_progress",
     "stream_clean",
